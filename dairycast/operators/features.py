@@ -61,8 +61,8 @@ def supervised_frame(panel: DataFrame, include_current: bool = True, keys=SERIES
     That is each series from its 13th row on.  ``customer_code_freq`` and
     ``item_code_freq`` are each code's share of the frame's rows.  Shares are
     computed without any single-task step: the customer count is a window on
-    the customer partitioning, the item count a tiny aggregate joined back,
-    and the frame size a one-row aggregate.
+    the customer partitioning, the item count a small aggregate joined back,
+    and the frame size a scalar subquery.
     """
     hist = history_features(by_customer(panel), include_current, keys)
     # A row with 12 earlier rows has every lag and rolling mean.
@@ -70,25 +70,22 @@ def supervised_frame(panel: DataFrame, include_current: bool = True, keys=SERIES
     cust_rows = F.count(F.lit(1)).over(Window.partitionBy("customer_code"))
     full = full.withColumn("_cust_rows", cust_rows)
     items = full.groupBy("item_code").agg(F.count(F.lit(1)).alias("_item_rows"))
-    total = items.agg(F.sum("_item_rows").alias("_total_rows"))
-    items = items.crossJoin(F.broadcast(total))
+    total = items.agg(F.sum("_item_rows")).scalar()
     x = full.join(items, "item_code")
     return x.select(
         *keys, "ds", "y", *HISTORY_FEATURES, "year", "month", "quarter",
-        (F.col("_cust_rows") / F.col("_total_rows")).alias("customer_code_freq"),
-        (F.col("_item_rows") / F.col("_total_rows")).alias("item_code_freq"),
+        (F.col("_cust_rows") / total).alias("customer_code_freq"),
+        (F.col("_item_rows") / total).alias("item_code_freq"),
     )
 
 
 def code_frequency(x: DataFrame) -> DataFrame:
     """Each customer's and item's row count and share of the training frame."""
-    total = x.agg(F.count(F.lit(1)).alias("_total"))
+    total = x.agg(F.count(F.lit(1))).scalar()
 
     def shares(col: str, kind: str) -> DataFrame:
         counts = x.groupBy(F.col(col).alias("code")).agg(F.count(F.lit(1)).alias("x_rows"))
-        return counts.crossJoin(F.broadcast(total)).select(
-            F.lit(kind).alias("kind"), "code", "x_rows", (F.col("x_rows") / F.col("_total")).alias("share")
-        )
+        return counts.select(F.lit(kind).alias("kind"), "code", "x_rows", (F.col("x_rows") / total).alias("share"))
 
     return shares("customer_code", "customer").unionByName(shares("item_code", "item"))
 
@@ -105,13 +102,11 @@ def feature_vectors(x: DataFrame, features=FEATURE_COLUMNS, keys=SERIES_KEYS) ->
 def time_split(x: DataFrame, valid_months: int = 5) -> DataFrame:
     """Add ``cutoff`` (latest month minus ``valid_months - 1``) and ``is_valid``.
 
-    The latest month is a one-row aggregate broadcast to every row, never an
+    The latest month is a scalar subquery evaluated once, never an
     unpartitioned window.
     """
-    latest = x.agg(F.max("ds").alias("_max_ds")).select(
-        month_offset("_max_ds", 1 - valid_months).alias("cutoff")
-    )
-    out = x.crossJoin(F.broadcast(latest))
+    cutoff = month_offset(x.agg(F.max("ds")).scalar(), 1 - valid_months)
+    out = x.withColumn("cutoff", cutoff)
     return out.withColumn("is_valid", F.col("ds") >= F.col("cutoff"))
 
 

@@ -25,6 +25,10 @@ from dairycast.sources import tables
 
 _FITTED: dict[tuple, object] = {}
 
+#: Preset fields replaced in every job that does not pass its own, e.g.
+#: ``{"trees": 20}`` for a quick trial run.  Empty means the full presets.
+DEFAULT_TREE_OVERRIDES: dict = {}
+
 
 def _input_identity(spark: SparkSession, base_dir: str) -> tuple:
     path = tables.table_path(base_dir, "dairy_sales")
@@ -55,7 +59,7 @@ class SalesJob:
     spark: SparkSession
     base_dir: str
     config: ForecastConfig = field(default_factory=ForecastConfig)
-    tree_overrides: dict = field(default_factory=dict)
+    tree_overrides: dict = field(default_factory=lambda: dict(DEFAULT_TREE_OVERRIDES))
 
     # ---- inputs -------------------------------------------------------
     @cached_property
@@ -176,3 +180,21 @@ class SalesJob:
     # ---- forecasts ------------------------------------------------------
     def forecast_monthly(self, scorer, include_current: bool | None = None) -> DataFrame:
         return forecast.forecast_monthly(self.state(include_current), scorer, self.config.horizon)
+
+    def base_forecast(self, name: str | None = None) -> DataFrame:
+        """Forecast of the base model refitted on all frame rows (the blend never enters)."""
+        name = name or self.config.model
+
+        def run() -> DataFrame:
+            from dairycast.session import checkpoint_dir
+
+            checkpoint_dir(self.spark)
+            fc = self.forecast_monthly(self.model(name, on="all"))
+            return fc.persist(StorageLevel.MEMORY_AND_DISK)
+
+        return self._memo(("forecast", name), run)
+
+    def base_scores(self, name: str | None = None) -> DataFrame:
+        """Per-series R-squared of the base model fitted on the training side."""
+        name = name or self.config.model
+        return validation.r2_by_series(self.holdout(), self.model(name, on="train"))

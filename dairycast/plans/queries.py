@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dairycast.config import ForecastConfig
-from dairycast.operators import cleaning, features, forecast, panel, quality, ridge, validation
+from dairycast.operators import cleaning, features, forecast, panel, quality, report, ridge, validation
 from dairycast.plans.job import SalesJob
 
 
@@ -265,3 +265,124 @@ def leakage_check(spark: SparkSession, base_dir: str) -> DataFrame:
         parts.append(validation.pooled_r2(scored).select(F.lit(variant).alias("variant"), "n_rows", "r2"))
     return parts[0].unionByName(parts[1])
 
+
+
+# ---- tree models and the base model ----------------------------------------
+def _predict_valid(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    job = _job(spark, base_dir)
+    return validation.score_rows(job.valid_rows(), job.model(name, on="train"))
+
+
+def fit_gbt_leaves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leaf-limited boosted trees fitted on the training side, predicting the validation months."""
+    return _predict_valid(spark, base_dir, "gbt_leaves")
+
+
+def fit_gbt_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Depth-limited boosted trees fitted on the training side, predicting the validation months."""
+    return _predict_valid(spark, base_dir, "gbt_depth")
+
+
+def fit_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random forest fitted on the training side, predicting the validation months."""
+    return _predict_valid(spark, base_dir, "forest")
+
+
+def validation_metrics(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Validation R-squared of the base model, plus the ridge blend below the goal."""
+    job = _job(spark, base_dir, model=model)
+    res = job.validate_base()
+    return validation.validation_metrics(spark, res.base_r2, job.base_label(), res.blend_r2, res.blend_tried)
+
+
+def r2_by_series(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Per-series validation R-squared of the base model before refitting."""
+    return _job(spark, base_dir, model=model).base_scores()
+
+
+def forecast_monthly(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Recursive twelve-month forecast with the base model refitted on all frame rows."""
+    return _job(spark, base_dir, model=model).base_forecast()
+
+
+def forecast_quarterly(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Quarterly totals of the base model's forecast."""
+    return forecast.forecast_quarterly(forecast_monthly(spark, base_dir, model))
+
+
+def forecast_yearly(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Yearly totals of the base model's forecast."""
+    return forecast.forecast_yearly(forecast_monthly(spark, base_dir, model))
+
+
+def total_forecast(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Total base-model forecast per month."""
+    return forecast.total_forecast(forecast_monthly(spark, base_dir, model))
+
+
+def run_summary(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Reported R-squared, base model label and split counts."""
+    job = _job(spark, base_dir, model=model)
+    res = job.validate_base()
+    return validation.run_summary(spark, res.reported_r2, job.base_label(), job.split_counts)
+
+
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pooled validation R-squared of the three tree presets and ridge on one split."""
+    job = _job(spark, base_dir)
+    valid = job.valid_rows()
+    parts = []
+    for name in ("gbt_leaves", "gbt_depth", "forest", "ridge"):
+        scored = validation.score_rows(valid, job.model(name, on="train"))
+        parts.append(validation.pooled_r2(scored).select(
+            F.lit(name).alias("model"), F.col("n_rows").alias("valid_rows"), "r2"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---- report figures -------------------------------------------------------
+def r2_histogram(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Histogram of per-series scores in 40 bins."""
+    return report.r2_histogram(r2_by_series(spark, base_dir, model))
+
+
+def r2_density(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Kernel density of per-series scores on the histogram's scale."""
+    return report.r2_density(r2_by_series(spark, base_dir, model))
+
+
+def r2_summary(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Bad and good series counts and the median per-series score."""
+    return report.r2_summary(r2_by_series(spark, base_dir, model))
+
+
+def top_series(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Ten series with the largest twelve-month forecast."""
+    return report.top_series(forecast_yearly(spark, base_dir, model))
+
+
+def history_vs_forecast(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """History and forecast monthly totals for the overlay chart."""
+    job = _job(spark, base_dir, model=model)
+    return report.history_vs_forecast(job.history, forecast.total_forecast(job.base_forecast()))
+
+
+def safety_stock_factor(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """One global safety-stock factor."""
+    job = _job(spark, base_dir, model=model)
+    return report.safety_stock_factor(panel.stale_totals(job.clean), job.validate_base().reported_r2)
+
+
+def weak_series(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Series validating below the goal, with length and forecast total."""
+    job = _job(spark, base_dir, model=model)
+    return report.weak_series(job.base_scores(), panel.series_profile(job.panel), job.base_forecast(),
+                              job.config.r2_goal)
+
+
+def safety_stock_by_series(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Safety-stock factor per series."""
+    job = _job(spark, base_dir, model=model)
+    return report.safety_stock_by_series(job.clean, job.base_scores())
