@@ -22,6 +22,7 @@ from dairycast.config import ForecastConfig
 from dairycast.operators import cleaning, features, forecast, panel, ridge, trees, validation
 from dairycast.operators.scoring import BlendScorer, LinearScorer
 from dairycast.sources import tables
+from dairycast.sources.sales_files import as_raw_sales
 
 _FITTED: dict[tuple, object] = {}
 
@@ -30,7 +31,9 @@ _FITTED: dict[tuple, object] = {}
 DEFAULT_TREE_OVERRIDES: dict = {}
 
 
-def _input_identity(spark: SparkSession, base_dir: str) -> tuple:
+def _input_identity(spark: SparkSession, base_dir: str, sales: DataFrame | None = None) -> tuple:
+    if sales is not None:
+        return (spark.sparkContext.applicationId, "frame", id(sales))
     path = tables.table_path(base_dir, "dairy_sales")
     try:
         st = os.stat(path)
@@ -60,11 +63,15 @@ class SalesJob:
     base_dir: str
     config: ForecastConfig = field(default_factory=ForecastConfig)
     tree_overrides: dict = field(default_factory=lambda: dict(DEFAULT_TREE_OVERRIDES))
+    #: Raw sale lines to use instead of ``<base_dir>/dairy_sales.parquet``.
+    sales: DataFrame | None = None
 
     # ---- inputs -------------------------------------------------------
     @cached_property
     def raw(self) -> DataFrame:
-        return tables.dairy_sales(self.spark, self.base_dir)
+        if self.sales is not None:
+            return as_raw_sales(self.sales)
+        return as_raw_sales(tables.dairy_sales(self.spark, self.base_dir))
 
     @cached_property
     def batches(self) -> DataFrame:
@@ -135,7 +142,7 @@ class SalesJob:
 
     # ---- models ---------------------------------------------------------
     def _memo(self, key: tuple, fit):
-        full_key = (_input_identity(self.spark, self.base_dir), self.config, tuple(sorted(self.tree_overrides.items())), *key)
+        full_key = (_input_identity(self.spark, self.base_dir, self.sales), self.config, tuple(sorted(self.tree_overrides.items())), *key)
         if full_key not in _FITTED:
             _FITTED[full_key] = fit()
         return _FITTED[full_key]

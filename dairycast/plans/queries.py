@@ -386,3 +386,32 @@ def safety_stock_by_series(spark: SparkSession, base_dir: str, model: str = "gbt
     """Safety-stock factor per series."""
     job = _job(spark, base_dir, model=model)
     return report.safety_stock_by_series(job.clean, job.base_scores())
+
+
+# ---- whole jobs -----------------------------------------------------------
+def sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the delivered lines into clean and quarantine tables; counts per file."""
+    from dairycast.plans.ingest import ingest_sales
+    from dairycast.session import work_path
+
+    return ingest_sales(spark, _job(spark, base_dir).raw, work_path(spark, "sales_ingest"))
+
+
+def forecast_run(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """The whole job: write the nine result tables and return the run summary."""
+    from dairycast.plans.forecast_run import run_forecast
+    from dairycast.plans.job import DEFAULT_TREE_OVERRIDES
+    from dairycast.session import work_path
+
+    job = _job(spark, base_dir, model=model)
+    return run_forecast(spark, job.raw, work_path(spark, "forecast_run", model), ForecastConfig(model=model),
+                        dict(DEFAULT_TREE_OVERRIDES))
+
+
+def forecast_report(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
+    """Run the job, then build the report over its written tables; returns the headline figures."""
+    from dairycast.plans.forecast_report import build_report, report_highlights
+    from dairycast.session import work_path
+
+    forecast_run(spark, base_dir, model)
+    return report_highlights(build_report(spark, work_path(spark, "forecast_run", model)))

@@ -80,8 +80,28 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .csv(path)
     )
     return to_raw_sales(raw)
+
+
+def check_sales_columns(df: DataFrame) -> DataFrame:
+    """Check a raw-sales DataFrame for the required columns before any work.
+
+    A requirement is met by the internal column name (``item_code``) or by a
+    header that matches after normalisation (``ITEM CODE``).  Raises
+    :class:`MissingColumnsError` naming every missing required header.
+    """
+    present = set(df.columns) | {normalize_header(c) for c in df.columns}
+    missing = [h for h, c in REQUIRED_HEADERS.items() if h not in present and c not in present]
+    if missing:
+        raise MissingColumnsError(missing)
+    return df
+
+
+def as_raw_sales(df: DataFrame) -> DataFrame:
+    """Raw-sales columns of either an internal table or a loosely headed file."""
+    check_sales_columns(df)
+    if all(c in df.columns for c in REQUIRED_HEADERS.values()):
+        return df
+    return to_raw_sales(df)
