@@ -415,3 +415,10 @@ def forecast_report(spark: SparkSession, base_dir: str, model: str = "gbt_leaves
 
     forecast_run(spark, base_dir, model)
     return report_highlights(build_report(spark, work_path(spark, "forecast_run", model)))
+
+
+def monthly_retrain_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling 24-month ridge retrain for each of the last six months, scored on that month."""
+    from dairycast.plans.backtest import backtest
+
+    return backtest(_job(spark, base_dir).frame(False))
