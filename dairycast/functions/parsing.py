@@ -24,7 +24,8 @@ YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 #: A plain decimal number: optional sign, digits, optional point and digits.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+#: White-space characters trimmed from both ends of a typed value.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def as_col(c: Column | str) -> Column:
@@ -38,29 +39,22 @@ def present(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    return F.regexp_replace(as_col(c), _EDGE_SPACE, "")
-
-
-def _iso(y: Column, m: Column, d: Column) -> Column:
-    return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_dayfirst_date(c: Column | str) -> Column:
     """Day-first sale date: ``d-M-yyyy``, ``d/M/yyyy`` or ``yyyy-M-d``.
 
     Missing tokens, other layouts and impossible calendar dates give NULL.
+    An anchored pattern picks the layout (and insists on a four-digit year);
+    Spark's strict date parser then rejects days such as 30 February.
     """
     s = strip_space(present(c))
-
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(s, pattern, i)
-
-    iso = (
-        F.when(s.rlike(DAY_FIRST_DASH), _iso(part(DAY_FIRST_DASH, 3), part(DAY_FIRST_DASH, 2), part(DAY_FIRST_DASH, 1)))
-        .when(s.rlike(DAY_FIRST_SLASH), _iso(part(DAY_FIRST_SLASH, 3), part(DAY_FIRST_SLASH, 2), part(DAY_FIRST_SLASH, 1)))
-        .when(s.rlike(YEAR_FIRST), _iso(part(YEAR_FIRST, 1), part(YEAR_FIRST, 2), part(YEAR_FIRST, 3)))
+    return (
+        F.when(s.rlike(DAY_FIRST_DASH), F.try_to_date(s, "d-M-yyyy"))
+        .when(s.rlike(DAY_FIRST_SLASH), F.try_to_date(s, "d/M/yyyy"))
+        .when(s.rlike(YEAR_FIRST), F.try_to_date(s, "yyyy-M-d"))
     )
-    return F.try_to_date(iso, "yyyy-MM-dd")
 
 
 def parse_quantity(c: Column | str) -> Column:

@@ -19,8 +19,23 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def balance_partitions(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large input arrives as many files and splits, and is left alone; a
+    small one packed into a single Parquet row group would otherwise be
+    parsed by one task.  The round-robin spread has no key, so it cannot
+    concentrate a hot customer in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def dairy_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load(spark, base_dir, "dairy_sales")
+    """Raw sale lines, spread over the cluster's cores when the scan has too few splits."""
+    return balance_partitions(load(spark, base_dir, "dairy_sales"))
 
 
 def sales_batches(spark: SparkSession, base_dir: str) -> DataFrame:
