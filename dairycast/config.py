@@ -25,7 +25,7 @@ HISTORY_FEATURES = FEATURE_COLUMNS[:7]
 
 @dataclass(frozen=True)
 class ForecastConfig:
-    """Knobs of a forecasting run.  Defaults reproduce the standard job."""
+    """Knobs of a forecasting run.  Defaults give the plain monthly forecasting job."""
 
     horizon: int = 12
     valid_months: int = 5
@@ -33,7 +33,7 @@ class ForecastConfig:
     blend_weight: float = 0.7
     ridge_alpha: float = 1.0
     seed: int = 42
-    #: Rolling means include the current month (the standard job) or only
+    #: Rolling means include the current month (the default definition) or only
     #: earlier months (``False``), which removes the target from the features.
     include_current: bool = True
     #: Base model preset name, see ``dairycast.operators.trees.PRESETS``.

@@ -23,7 +23,12 @@ def series_window(keys=SERIES_KEYS):
 
 
 def by_customer(panel: DataFrame) -> DataFrame:
-    """Hash-partition panel rows on the customer so per-series work needs no further shuffle."""
+    """Hash-partition panel rows on the customer so per-series work needs no further shuffle.
+
+    Apply it once where the panel is built and persisted; every later step
+    (windows per series and per customer, per-series aggregates) then runs
+    on that layout.
+    """
     return panel.repartition(F.col("customer_code"))
 
 
@@ -64,7 +69,7 @@ def supervised_frame(panel: DataFrame, include_current: bool = True, keys=SERIES
     the customer partitioning, the item count a small aggregate joined back,
     and the frame size a scalar subquery.
     """
-    hist = history_features(by_customer(panel), include_current, keys)
+    hist = history_features(panel, include_current, keys)
     # A row with 12 earlier rows has every lag and rolling mean.
     full = hist.where(F.col("lag_12").isNotNull())
     cust_rows = F.count(F.lit(1)).over(Window.partitionBy("customer_code"))

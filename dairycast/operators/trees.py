@@ -1,6 +1,6 @@
 """Tree-ensemble presets trained with Spark MLlib.
 
-Three presets mirror the standard job's model choices:
+Three presets, in order of preference as the base model:
 
 * ``gbt_leaves`` - boosted trees limited by leaves (63 leaves ~ depth 6),
   1200 trees, learning rate 0.05, 80% of features, no row sampling.

@@ -92,7 +92,8 @@ class SalesJob:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.monthly_demand(self.clean).persist(StorageLevel.MEMORY_AND_DISK)
+        monthly = features.by_customer(panel.monthly_demand(self.clean))
+        return monthly.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def history(self) -> DataFrame:
