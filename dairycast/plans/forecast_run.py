@@ -35,16 +35,23 @@ def result_tables(job: SalesJob) -> dict[str, DataFrame]:
     }
 
 
-def run_forecast(spark: SparkSession, sales: DataFrame, out_dir: str,
-                 config: ForecastConfig | None = None, tree_overrides: dict | None = None) -> DataFrame:
-    """Run the job on raw sale lines and write the nine tables below ``out_dir``.
+def run_job(job: SalesJob, out_dir: str) -> DataFrame:
+    """Compute the nine tables of ``job``, then write them below ``out_dir``.
 
-    Returns the written ``run_summary`` table.
+    The required columns are checked before any work, and every model is
+    fitted and validated before the first table is written.  Returns the
+    written ``run_summary`` table.
     """
+    job.raw  # building the raw-sales view checks the required columns
+    tables = result_tables(job)
+    outputs.write_outputs(tables, out_dir)
+    return outputs.read_table(job.spark, out_dir, "run_summary")
+
+
+def run_forecast(spark: SparkSession, sales: DataFrame, out_dir: str,
+                 config: ForecastConfig | None = None, tree_overrides: dict | None = None) -> DataFrame:
+    """Run the job on raw sale lines (a table or a loosely headed file) and write the nine tables."""
     job = SalesJob(spark, "", config or ForecastConfig(), sales=sales)
     if tree_overrides is not None:
         job.tree_overrides = dict(tree_overrides)
-    job.raw  # checks the required columns before any work
-    tables = result_tables(job)
-    outputs.write_outputs(tables, out_dir)
-    return outputs.read_table(spark, out_dir, "run_summary")
+    return run_job(job, out_dir)

@@ -399,13 +399,10 @@ def sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_run(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
     """The whole job: write the nine result tables and return the run summary."""
-    from dairycast.plans.forecast_run import run_forecast
-    from dairycast.plans.job import DEFAULT_TREE_OVERRIDES
+    from dairycast.plans.forecast_run import run_job
     from dairycast.session import work_path
 
-    job = _job(spark, base_dir, model=model)
-    return run_forecast(spark, job.raw, work_path(spark, "forecast_run", model), ForecastConfig(model=model),
-                        dict(DEFAULT_TREE_OVERRIDES))
+    return run_job(_job(spark, base_dir, model=model), work_path(spark, "forecast_run", model))
 
 
 def forecast_report(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
