@@ -98,12 +98,17 @@ def exact_median(values: DataFrame, col: str, accuracy: int = 10000) -> DataFram
     if n == 0:
         return spark.createDataFrame([(None,)], "median double")
     guess = v.agg(F.percentile_approx("v", 0.5, accuracy)).first()[0]
-    below = v.where(F.col("v") < F.lit(guess)).count()
+    counts = v.agg(F.count_if(F.col("v") < F.lit(guess)), F.count_if(F.col("v") == F.lit(guess))).first()
+    below, ties = int(counts[0]), int(counts[1])
     ranks = sorted({(n + 1) // 2, n // 2 + 1})
 
     def kth(k: int) -> float:
-        if k > below:
-            rows = v.where(F.col("v") >= F.lit(guess)).orderBy("v").limit(k - below).collect()
+        # Values tied with the bracket are answered without fetching them, so
+        # a score shared by many series never floods the driver.
+        if below < k <= below + ties:
+            return float(guess)
+        if k > below + ties:
+            rows = v.where(F.col("v") > F.lit(guess)).orderBy("v").limit(k - below - ties).collect()
         else:
             rows = v.where(F.col("v") < F.lit(guess)).orderBy(F.col("v").desc()).limit(below - k + 1).collect()
         return float(rows[-1][0])

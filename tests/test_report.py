@@ -63,3 +63,10 @@ def test_exact_median_many_values(spark):
     assert report.exact_median(df, "r2").first()[0] == pytest.approx(float(np.median(vals)))
     df2 = spark.createDataFrame([(float(v),) for v in vals[:-1]], "r2 double")
     assert report.exact_median(df2, "r2").first()[0] == pytest.approx(float(np.median(vals[:-1])))
+
+
+def test_exact_median_with_a_dominant_value(spark):
+    # A third of the made-up scores share one value.
+    vals = [0.25] * 700 + [float(i) / 100 for i in range(1400)]
+    df = spark.createDataFrame([(v,) for v in vals], "r2 double")
+    assert report.exact_median(df, "r2").first()[0] == pytest.approx(float(np.median(vals)))
