@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dairycast.config import FEATURE_COLUMNS, HISTORY_FEATURES, LAGS, SERIES_KEYS
+from dairycast.config import HISTORY_FEATURES, LAGS, SERIES_KEYS
 from dairycast.functions.calendar import calendar_columns, month_offset, quarter_label
 from dairycast.operators.features import with_frame
 from dairycast.operators.panel import with_panel

@@ -6,7 +6,6 @@ Only a local session without that setting gets a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,11 +40,3 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name below the work folder for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path

@@ -1,7 +1,6 @@
 """R-squared edge cases and the planning figures."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from dairycast.functions.metrics import error_term, r2_aggregate, safety_factor, stale_rate
 
