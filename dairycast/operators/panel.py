@@ -97,6 +97,22 @@ def stale_rate_by_route(clean: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def stale_rate_by_depot(clean: DataFrame, routes: DataFrame) -> DataFrame:
+    """Stale rate per depot, through the route master; routes it lacks form a NULL depot.
+
+    Lines are summed per route first, so the lookup and the second roll-up
+    see one row per route.
+    """
+    per_route = stale_rate_by_route(clean, routes)
+    out = per_route.groupBy("depot").agg(
+        F.count("route_code").alias("routes"),
+        F.sum("lines").alias("lines"),
+        F.sum("total_sales_qty").alias("total_sales_qty"),
+        F.sum("total_stales_qty").alias("total_stales_qty"),
+    )
+    return out.withColumn("stale_rate", stale_rate("total_sales_qty", "total_stales_qty"))
+
+
 def stale_rate_by_item(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Stale rate per item as typed, with name, category and shelf life from the catalog."""
     per_item = clean.groupBy("item_code").agg(
@@ -179,6 +195,13 @@ FROM clean_sales c LEFT JOIN route_master r ON c.route_code = r.route_code
 GROUP BY c.route_code, r.depot, r.cold_chain
 """)
 
+STALE_RATE_BY_DEPOT_SQL = with_clean_sales("""
+SELECT r.depot, count(DISTINCT c.route_code) AS routes, count(*) AS lines, sum(sales_qty) AS total_sales_qty,
+       sum(stales_qty) AS total_stales_qty, sum(stales_qty) / greatest(sum(sales_qty), 1.0) AS stale_rate
+FROM clean_sales c LEFT JOIN route_master r ON c.route_code = r.route_code
+GROUP BY r.depot
+""")
+
 STALE_RATE_BY_ITEM_SQL = with_clean_sales("""
 SELECT c.item_code, i.item_name, i.category, i.shelf_life_days, count(*) AS lines,
        sum(sales_qty) AS total_sales_qty, sum(stales_qty) AS total_stales_qty,

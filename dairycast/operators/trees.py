@@ -16,6 +16,7 @@ is one aggregation over the partitioned rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -55,14 +56,21 @@ def preset(name: str, **overrides) -> TreePreset:
     return replace(PRESETS[name], **overrides) if overrides else PRESETS[name]
 
 
+#: Training rows per partition; smaller inputs are packed into fewer partitions
+#: because each tree level is one Spark job whose fixed cost grows with tasks.
+ROWS_PER_PARTITION = 100_000
+
+
 def estimator(p: TreePreset, seed: int = 42, label: str = "y"):
     common = dict(featuresCol="_features", labelCol=label, predictionCol="prediction", seed=seed,
                   maxDepth=p.max_depth, maxBins=p.max_bins, minInstancesPerNode=p.min_rows_per_leaf,
                   featureSubsetStrategy=p.feature_fraction, subsamplingRate=p.row_fraction,
-                  cacheNodeIds=True, checkpointInterval=10)
+                  checkpointInterval=10)
     if p.kind == "gbt":
-        return GBTRegressor(maxIter=p.trees, stepSize=p.learning_rate, lossType="squared", **common)
-    return RandomForestRegressor(numTrees=p.trees, bootstrap=True, **common)
+        # Shallow boosted trees gain nothing from caching node ids per row.
+        return GBTRegressor(maxIter=p.trees, stepSize=p.learning_rate, lossType="squared",
+                            cacheNodeIds=False, **common)
+    return RandomForestRegressor(numTrees=p.trees, bootstrap=True, cacheNodeIds=True, **common)
 
 
 def fit_trees(train: DataFrame, p: TreePreset, features: Sequence[str] = FEATURE_COLUMNS,
@@ -71,7 +79,11 @@ def fit_trees(train: DataFrame, p: TreePreset, features: Sequence[str] = FEATURE
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
         train.select(*features, label)
     )
-    if assembled.isEmpty():
+    rows = assembled.count()
+    if rows == 0:
         raise EmptyTrainingSetError("the training side is empty; nothing to fit")
+    parts = max(2, math.ceil(rows / ROWS_PER_PARTITION))
+    if parts < assembled.rdd.getNumPartitions():
+        assembled = assembled.coalesce(parts)
     model = estimator(p, seed, label).fit(assembled)
     return ModelScorer(model=model, features=tuple(features), label=p.name)

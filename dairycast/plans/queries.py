@@ -112,6 +112,12 @@ def stale_rate_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.stale_rate_by_route(job.clean, job.routes)
 
 
+def stale_rate_by_depot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stale rate per depot, to compare depots rather than single routes."""
+    job = _job(spark, base_dir)
+    return panel.stale_rate_by_depot(job.clean, job.routes)
+
+
 def stale_rate_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stale rate per item with catalog details."""
     job = _job(spark, base_dir)

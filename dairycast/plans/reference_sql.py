@@ -28,6 +28,7 @@ REFERENCE_SQL = {
     "monthly_seasonality": panel.MONTHLY_SEASONALITY_SQL,
     "stale_rate": panel.STALE_RATE_SQL,
     "stale_rate_by_route": panel.STALE_RATE_BY_ROUTE_SQL,
+    "stale_rate_by_depot": panel.STALE_RATE_BY_DEPOT_SQL,
     "stale_rate_by_item": panel.STALE_RATE_BY_ITEM_SQL,
     "series_profile": panel.SERIES_PROFILE_SQL,
     "lag_features": features.LAG_FEATURES_SQL,

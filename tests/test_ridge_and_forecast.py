@@ -75,3 +75,31 @@ def test_ridge_forecast_matches_python_recursion(spark, sf_small, include_curren
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-6), k
+
+
+def test_tree_forecast_matches_row_by_row_prediction(spark, sf_small):
+    """The chained-transform recursion equals calling the fitted model on one feature row at a time."""
+    from pyspark.ml.linalg import Vectors
+
+    from dairycast.operators import forecast, trees
+
+    job = SalesJob(spark, sf_small)
+    scorer = trees.fit_trees(job.frame(), trees.preset("gbt_leaves", trees=4))
+    state = job.state()
+    fc = {(r.customer_code, r.item_code, r.MonthStart.year, r.MonthStart.month): r.yhat_monthly
+          for r in forecast.forecast_stepwise(state, scorer, checkpoint_every=4).collect()}
+
+    rows = state.collect()
+    for st in rows[:40]:
+        buf = list(st.seed)
+        for h in range(1, 13):
+            mi = st.origin.month - 1 + h
+            year, month = st.origin.year + mi // 12, mi % 12 + 1
+            if len(buf) >= 12:
+                hist = [buf[-1], buf[-2], buf[-3], buf[-6], buf[-12], sum(buf[-3:]) / 3, sum(buf[-6:]) / 6]
+            else:
+                hist = [st.fallback[month - 1]] * 7
+            vec = Vectors.dense(hist + [year, month, (month - 1) // 3 + 1, st.customer_share, st.item_share])
+            yhat = scorer.model.predict(vec)
+            buf.append(yhat)
+            assert fc[(st.customer_code, st.item_code, year, month)] == pytest.approx(yhat, rel=1e-9, abs=1e-9)
