@@ -38,3 +38,9 @@ class ForecastConfig:
     include_current: bool = True
     #: Base model preset name, see ``dairycast.operators.trees.PRESETS``.
     model: str = "gbt_leaves"
+    #: Seed the forecast buffer from the training frame (the default, so a
+    #: series with 13-23 months starts short and falls back) or from the panel.
+    seed_from: str = "frame"
+    #: Lower bound applied to each prediction before it enters the buffer
+    #: (``None``: predictions may be negative).
+    floor: float | None = None

@@ -76,10 +76,17 @@ def item_fallback_array(fallback: DataFrame) -> DataFrame:
     return grouped.select("item_code", F.transform("_f", lambda s: s["fallback_y"]).alias("fallback"))
 
 
-def forecast_state(panel: DataFrame, x: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """Starting state of every panel series, including series without frame rows."""
+def forecast_state(panel: DataFrame, x: DataFrame, keys=SERIES_KEYS, seed_from: str = "frame") -> DataFrame:
+    """Starting state of every panel series, including series without frame rows.
+
+    The buffer is seeded with the last twelve values of the training frame
+    (``seed_from="frame"``) or of the panel (``"panel"``), which gives series
+    with 13 to 23 months a full buffer.
+    """
+    if seed_from not in ("frame", "panel"):
+        raise ValueError(f"seed_from must be 'frame' or 'panel', not {seed_from!r}")
     origins = forecast_origin(panel, keys)
-    seeds = recent_history(x, 12, keys).select(*keys, "history")
+    seeds = recent_history(x if seed_from == "frame" else panel, 12, keys).select(*keys, "history")
     cust = x.groupBy("customer_code").agg(F.first("customer_code_freq").alias("customer_share"))
     item = x.groupBy("item_code").agg(F.first("item_code_freq").alias("item_share"))
     fallback = item_fallback_array(fallback_level(item_month_profile(panel)))

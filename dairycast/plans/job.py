@@ -137,7 +137,8 @@ class SalesJob:
         inc = self.config.include_current if include_current is None else include_current
         key = "_state_current" if inc else "_state_past"
         if key not in self.__dict__:
-            st = forecast.forecast_state(self.panel, self.frame(inc)).persist(StorageLevel.MEMORY_AND_DISK)
+            st = forecast.forecast_state(self.panel, self.frame(inc), seed_from=self.config.seed_from)
+            st = st.persist(StorageLevel.MEMORY_AND_DISK)
             self.__dict__[key] = st
         return self.__dict__[key]
 
@@ -187,7 +188,8 @@ class SalesJob:
 
     # ---- forecasts ------------------------------------------------------
     def forecast_monthly(self, scorer, include_current: bool | None = None) -> DataFrame:
-        return forecast.forecast_monthly(self.state(include_current), scorer, self.config.horizon)
+        return forecast.forecast_monthly(self.state(include_current), scorer, self.config.horizon,
+                                         self.config.floor)
 
     def base_forecast(self, name: str | None = None) -> DataFrame:
         """Forecast of the base model refitted on all frame rows (the blend never enters)."""

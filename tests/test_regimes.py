@@ -107,3 +107,17 @@ def test_gap_months_are_skipped(spark):
     june_lag = features.lag_features(pnl).where("month(ds) = 6").first()
     june_roll = features.rolling_features(pnl).where("month(ds) = 6").first()
     assert june_lag.lag_1 == 2 and june_roll.rolling_3 == 2
+
+
+def test_panel_seed_and_floor(spark, built):
+    pnl, x = built
+    state = forecast.forecast_state(pnl, x, seed_from="panel")
+    seeds = {r.customer_code: list(r.seed) for r in state.collect()}
+    assert seeds["CU2"] == [float(v) for v in range(107, 119)] and seeds["CU3"] == [1.0, 2.0, 3.0, 4.0, 10.0]
+    cu2 = [r.yhat_monthly for r in forecast.forecast_linear(state, LAST_MONTH).where("customer_code = 'CU2'")
+           .orderBy("MonthStart").collect()]
+    assert cu2 == [118.0] * 12
+    # A made-up scorer that always predicts -1: the floor keeps predictions at 0.
+    negative = LinearScorer(-1.0, tuple(0.0 for _ in FEATURE_COLUMNS))
+    floored = forecast.forecast_linear(forecast.forecast_state(pnl, x), negative, floor=0.0)
+    assert {r.yhat_monthly for r in floored.collect()} == {0.0}
