@@ -1,5 +1,7 @@
 """Ridge against the closed form, and the recursive forecast against a plain-Python recursion."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -65,9 +67,10 @@ def _python_forecast(panel_rows, frame_rows, scorer, horizon=12):
     return out
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("include_current", [True, False])
-def test_ridge_forecast_matches_python_recursion(spark, sf_small, include_current):
-    job = SalesJob(spark, sf_small)
+def test_ridge_forecast_matches_python_recursion(spark, data_root, folder, include_current):
+    job = SalesJob(spark, os.path.join(data_root, folder))
     scorer = job.ridge("all", include_current)
     fc = job.forecast_monthly(scorer, include_current).collect()
     expected = _python_forecast(job.panel.collect(), job.frame(include_current).collect(), scorer)
