@@ -26,6 +26,17 @@ OUTPUT_SCHEMAS = {
     "run_summary": "r2_overall double, model string, train_rows bigint, valid_rows bigint, total_rows bigint",
 }
 
+#: Row order of the written tables that have one: forecasts by series and
+#: period, totals by month.  Sorting happens only here, at the sink.
+SORT_KEYS = {
+    "forecast_monthly": ("customer_code", "item_code", "MonthStart"),
+    "forecast_quarterly": ("customer_code", "item_code", "quarter"),
+    "forecast_yearly": ("customer_code", "item_code", "year"),
+    "validation_r2_by_series": ("customer_code", "item_code"),
+    "viz_total_history": ("MonthStart",),
+    "viz_total_forecast": ("MonthStart",),
+}
+
 #: Internal column names and the headers they are written under.
 HEADER_NAMES = {"customer_code": "Customer Code", "item_code": "Item Code"}
 
@@ -38,9 +49,15 @@ def table_dir(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+def sort_output(df: DataFrame, name: str) -> DataFrame:
+    """Order a result table by its sort keys (a range-partitioned sort, so part files follow in order)."""
+    keys = SORT_KEYS.get(name)
+    return df.orderBy(*keys) if keys else df
+
+
 def write_table(df: DataFrame, out_dir: str, name: str) -> None:
-    """Write one result table as headed CSV, replacing earlier output."""
-    (with_output_headers(df).write.mode("overwrite").option("header", True)
+    """Write one result table as headed CSV in its fixed order, replacing earlier output."""
+    (with_output_headers(sort_output(df, name)).write.mode("overwrite").option("header", True)
      .option("dateFormat", "yyyy-MM-dd").csv(table_dir(out_dir, name)))
 
 

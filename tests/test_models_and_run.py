@@ -66,3 +66,16 @@ def test_run_fails_on_empty_training_side(spark, scratch):
     short = regime_sales(spark).where("customer_code in ('CU3', 'CU4')")
     with pytest.raises(EmptyTrainingSetError):
         run_forecast(spark, short, os.path.join(scratch, "empty"), ForecastConfig(model="ridge"))
+
+
+def test_written_forecast_is_sorted(spark, scratch):
+    out = os.path.join(scratch, "sorted")
+    run_forecast(spark, regime_sales(spark), out, ForecastConfig(model="ridge"))
+    folder = os.path.join(out, "forecast_monthly")
+    lines = []
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".csv"):
+            with open(os.path.join(folder, f)) as fh:
+                lines += [line.strip().split(",") for line in fh.readlines()[1:]]
+    keys = [(row[0], row[1], row[2]) for row in lines]
+    assert len(keys) == 48 and keys == sorted(keys)
