@@ -187,6 +187,10 @@ def forecast_stepwise(state: DataFrame, scorer, horizon: int = 12, floor: float
     checkpoint folder) every ``checkpoint_every`` steps, so a lost executor
     recomputes at most a few steps and the plan stays small.
     """
+    from dairycast.session import checkpoint_dir
+
+    if checkpoint_every:
+        checkpoint_dir(state.sparkSession)
     cur = state.select(*keys, "origin", "seed", "fallback", "customer_share", "item_share",
                        F.col("seed").alias("_buf"))
     for h in range(1, horizon + 1):
