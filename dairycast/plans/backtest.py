@@ -7,8 +7,9 @@ only.  The past-only frame is used so that no feature contains the month
 being predicted.
 
 All retrains come from one grouped aggregation: each training row is
-replicated once per as-of month whose window contains it, and the
-cross-product sums are grouped by as-of month.  Only the small per-month
+replicated once per as-of month whose window contains it (derived from its
+own month, with no join), and the cross-product sums are grouped by as-of
+month.  Only the small per-month
 12 x 12 systems reach the driver; the fitted coefficients come back as a
 table of one row per month, joined to the rows they score.
 """
@@ -37,7 +38,18 @@ def rolling_ridge(frame: DataFrame, asof: DataFrame, window: int, alpha: float =
     d = len(features)
     shift = frame.agg(*[F.avg(F.col(c).cast("double")) for c in features], F.avg("y")).first()
     sx, sy = [float(v) for v in shift[:d]], float(shift[d])
-    rows = frame.join(F.broadcast(asof), (F.col("ds") < F.col("asof")) & (F.col("ds") >= F.add_months("asof", -window)))
+    months = sorted(r[0] for r in asof.collect())
+    first, last = F.lit(months[0]), F.lit(months[-1])
+    # A row trains the as-of months after it and within the window: derived
+    # per row, so no join of rows against as-of months is needed.
+    start = F.greatest(F.add_months("ds", 1), first)
+    stop = F.least(F.add_months("ds", window), last)
+    span = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<date>"))
+    rows = frame.select("*", F.explode(span).alias("asof"))
+    consecutive = all((b.year * 12 + b.month) - (a.year * 12 + a.month) == 1 for a, b in zip(months, months[1:]))
+    if not consecutive:
+        rows = rows.where(F.col("asof").isin(*months))
     cx = [F.col(c).cast("double") - F.lit(m) for c, m in zip(features, sx)]
     cy = F.col("y") - F.lit(sy)
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
