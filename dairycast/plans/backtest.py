@@ -73,18 +73,21 @@ def rolling_ridge(frame: DataFrame, asof: DataFrame, window: int, alpha: float =
     return spark.createDataFrame(out, "asof date, train_rows bigint, intercept double, weights array<double>")
 
 
-def backtest(frame_past_only: DataFrame, months: int = 6, window: int = 24, alpha: float = 1.0,
-             features=FEATURE_COLUMNS) -> DataFrame:
-    """Per as-of month: rows trained on, series scored, totals and error measures."""
+def backtest_predictions(frame_past_only: DataFrame, months: int = 6, window: int = 24, alpha: float = 1.0,
+                         features=FEATURE_COLUMNS) -> DataFrame:
+    """Each series' one-month-ahead prediction for each as-of month, next to what happened."""
     asof = asof_months(frame_past_only, months)
     coefs = rolling_ridge(frame_past_only, asof, window, alpha, features)
     target = frame_past_only.join(F.broadcast(coefs), F.col("ds") == F.col("asof"))
     pred = F.col("intercept")
     for i, c in enumerate(features):
         pred = pred + F.element_at("weights", i + 1) * F.col(c).cast("double")
-    scored = target.select("asof", "train_rows", "y", pred.alias("prediction"))
+    return target.select("customer_code", "item_code", "asof", "train_rows", "y", pred.alias("prediction"))
+
+
+def _errors(scored: DataFrame, *keys: str) -> DataFrame:
     err = F.col("prediction") - F.col("y")
-    return scored.groupBy("asof").agg(
+    return scored.groupBy(*keys).agg(
         F.first("train_rows").alias("train_rows"),
         F.count(F.lit(1)).alias("scored_series"),
         F.sum("y").alias("actual_total"),
@@ -93,4 +96,19 @@ def backtest(frame_past_only: DataFrame, months: int = 6, window: int = 24, alph
         F.sqrt(F.avg(err * err)).alias("rmse"),
         r2_aggregate("y", "prediction").alias("r2"),
         (F.sum(err) / F.greatest(F.sum("y"), F.lit(1.0))).alias("bias"),
-    ).withColumnRenamed("asof", "asof_month")
+    )
+
+
+def accuracy_by_regime(frame_past_only: DataFrame, profile: DataFrame, months: int = 6, window: int = 24,
+                       alpha: float = 1.0) -> DataFrame:
+    """Backtest error per as-of month and series regime (short, medium, long history)."""
+    scored = backtest_predictions(frame_past_only, months, window, alpha)
+    scored = scored.join(profile.select("customer_code", "item_code", "regime"), ["customer_code", "item_code"])
+    return _errors(scored, "asof", "regime").withColumnRenamed("asof", "asof_month")
+
+
+def backtest(frame_past_only: DataFrame, months: int = 6, window: int = 24, alpha: float = 1.0,
+             features=FEATURE_COLUMNS) -> DataFrame:
+    """Per as-of month: rows trained on, series scored, totals and error measures."""
+    scored = backtest_predictions(frame_past_only, months, window, alpha, features)
+    return _errors(scored, "asof").withColumnRenamed("asof", "asof_month")

@@ -420,6 +420,14 @@ def forecast_report(spark: SparkSession, base_dir: str, model: str = "gbt_leaves
     return report_highlights(build_report(spark, work_path(spark, "forecast_run", model)))
 
 
+def forecast_accuracy_by_regime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling-retrain error per as-of month and series regime, to see what short histories cost."""
+    from dairycast.plans.backtest import accuracy_by_regime
+
+    job = _job(spark, base_dir)
+    return accuracy_by_regime(job.frame(False), panel.series_profile(job.panel))
+
+
 def monthly_retrain_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling 24-month ridge retrain for each of the last six months, scored on that month."""
     from dairycast.plans.backtest import backtest

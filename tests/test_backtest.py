@@ -28,3 +28,17 @@ def test_backtest_rows(spark, sf_small):
     for r in out:
         n = frame.where(F.col("ds") == F.lit(r.asof_month)).count()
         assert r.scored_series == n and r.rmse >= r.mae >= 0
+
+
+def test_accuracy_by_regime_splits_the_monthly_scores(spark, sf_small):
+    from dairycast.operators import panel
+    from dairycast.plans.backtest import accuracy_by_regime
+
+    job = SalesJob(spark, sf_small)
+    by_regime = accuracy_by_regime(job.frame(False), panel.series_profile(job.panel), months=3).collect()
+    total = {r.asof_month: r.scored_series for r in backtest(job.frame(False), months=3).collect()}
+    sums = {}
+    for r in by_regime:
+        sums[r.asof_month] = sums.get(r.asof_month, 0) + r.scored_series
+        assert r.regime in ("medium", "long")
+    assert sums == total
