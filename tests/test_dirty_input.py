@@ -88,6 +88,7 @@ def test_date_and_number_rules(spark):
 
 
 def test_codes_keep_case_and_spaces(spark):
+    # Made-up lines with codes typed in different case and with a trailing space.
     rows = [("1", 1, "01-01-2022", "itm003", None, "CU1", "1", "0"),
             ("1", 2, "01-01-2022", "ITM005 ", "RT1", "CU1", "1", "0"),
             ("1", 3, "01-01-2022", "ITM005", "RT1", "CU1", "1", "0")]
