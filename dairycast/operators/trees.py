@@ -21,7 +21,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 
 from dairycast.config import FEATURE_COLUMNS
@@ -87,3 +92,14 @@ def fit_trees(train: DataFrame, p: TreePreset, features: Sequence[str] = FEATURE
         assembled = assembled.coalesce(parts)
     model = estimator(p, seed, label).fit(assembled)
     return ModelScorer(model=model, features=tuple(features), label=p.name)
+
+
+def save_trees(scorer: ModelScorer, path: str) -> None:
+    """Save a fitted ensemble with MLlib's own format, replacing an earlier save."""
+    scorer.model.write().overwrite().save(path)
+
+
+def load_trees(path: str, p: TreePreset, features: Sequence[str] = FEATURE_COLUMNS) -> ModelScorer:
+    """Load an ensemble saved by :func:`save_trees` for preset ``p``."""
+    cls = GBTRegressionModel if p.kind == "gbt" else RandomForestRegressionModel
+    return ModelScorer(model=cls.load(path), features=tuple(features), label=p.name)

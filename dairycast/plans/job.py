@@ -5,11 +5,15 @@ that several later steps read (clean rows, panel, training frame, forecast
 state), so a query asking for, say, per-series scores does not rebuild the
 panel for every Spark job it triggers.  Fitted models are kept per job and
 per Spark application, because refitting 1200 boosted trees for every
-result table would dominate the run.
+result table would dominate the run.  Tree models fitted on a table folder
+are also saved below the session's shared work folder, keyed by the input
+file, the split settings and the preset, so a later job on the same input
+loads them instead of fitting again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -165,7 +169,31 @@ class SalesJob:
             return self.ridge(on)
         rows = self.train_rows() if on == "train" else self.frame()
         p = self.tree_preset(name)
-        return self._memo(("trees", name, on), lambda: trees.fit_trees(rows, p, seed=self.config.seed))
+        return self._memo(("trees", name, on), lambda: self._fit_or_load(rows, p, on))
+
+    def _saved_model_path(self, p: trees.TreePreset, on: str) -> str | None:
+        """Where a tree model of this input is saved; ``None`` for an in-memory input."""
+        if self.sales is not None:
+            return None
+        ident = _input_identity(self.spark, self.base_dir)[1:]
+        if not ident[1]:
+            return None
+        c = self.config
+        key = repr((ident, p, on, c.valid_months, c.include_current, c.seed))
+        from dairycast.session import work_path
+
+        return work_path(self.spark, "models", f"{p.name}-{on}-{hashlib.sha1(key.encode()).hexdigest()[:16]}")
+
+    def _fit_or_load(self, rows: DataFrame, p: trees.TreePreset, on: str):
+        from dairycast.session import path_exists
+
+        path = self._saved_model_path(p, on)
+        if path is not None and path_exists(self.spark, f"{path}/data/_SUCCESS"):
+            return trees.load_trees(path, p)
+        scorer = trees.fit_trees(rows, p, seed=self.config.seed)
+        if path is not None:
+            trees.save_trees(scorer, path)
+        return scorer
 
     def validate_base(self, name: str | None = None) -> BaseModelResult:
         """Score the base model on the validation months; try the ridge blend below the goal."""

@@ -40,3 +40,10 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name below the work folder for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the cluster's file system (any Hadoop scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

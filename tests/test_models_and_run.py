@@ -79,3 +79,22 @@ def test_written_forecast_is_sorted(spark, scratch):
                 lines += [line.strip().split(",") for line in fh.readlines()[1:]]
     keys = [(row[0], row[1], row[2]) for row in lines]
     assert len(keys) == 48 and keys == sorted(keys)
+
+
+def test_saved_tree_model_is_reused(spark, sf_small):
+    from dairycast.plans import job as job_module
+    from dairycast.plans.job import SalesJob
+    from dairycast.session import path_exists
+
+    first = SalesJob(spark, sf_small, tree_overrides={"trees": 3})
+    scorer = first.model("gbt_depth")
+    path = first._saved_model_path(first.tree_preset("gbt_depth"), "train")
+    assert path_exists(spark, f"{path}/data/_SUCCESS")
+    job_module._FITTED.clear()
+    second = SalesJob(spark, sf_small, tree_overrides={"trees": 3})
+    reloaded = second.model("gbt_depth")
+    assert reloaded is not scorer
+    valid = second.valid_rows()
+    a = sorted(r.prediction for r in validation.score_rows(valid, scorer).collect())
+    b = sorted(r.prediction for r in validation.score_rows(valid, reloaded).collect())
+    assert a == b
