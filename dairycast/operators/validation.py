@@ -26,6 +26,21 @@ def r2_by_series(holdout: DataFrame, scorer, keys=SERIES_KEYS) -> DataFrame:
     return scored.groupBy(*keys).agg(r2_aggregate("y", "prediction").alias("r2"))
 
 
+def blend_check(valid: DataFrame, base, partner, goal: float = 0.5, weight: float = 0.7):
+    """Pooled R-squared of ``base`` and, only below ``goal``, of the blend with ``partner``.
+
+    Returns ``(base_r2, blend_r2, blend_tried)``.  An undefined base score is
+    not below the goal, so it never triggers the blend.
+    """
+    from dairycast.operators.scoring import BlendScorer
+
+    base_r2 = pooled_r2(score_rows(valid, base)).first()["r2"]
+    if base_r2 is None or base_r2 >= goal:
+        return base_r2, None, False
+    blend_r2 = pooled_r2(score_rows(valid, BlendScorer(base, partner, weight))).first()["r2"]
+    return base_r2, blend_r2, True
+
+
 def validation_metrics(spark: SparkSession, base_r2: float | None, base_label: str,
                        blend_r2: float | None = None, blend_tried: bool = False) -> DataFrame:
     """Row ``r2`` of the base model, plus row ``r2_blend`` whenever the blend was tried."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dairycast.config import ForecastConfig
 from dairycast.operators import cleaning, features, forecast, panel, ridge, trees, validation
-from dairycast.operators.scoring import BlendScorer, LinearScorer
+from dairycast.operators.scoring import LinearScorer
 from dairycast.sources import tables
 from dairycast.sources.sales_files import as_raw_sales
 
@@ -200,13 +200,8 @@ class SalesJob:
 
         def run() -> BaseModelResult:
             base = self.model(name)
-            valid = self.valid_rows()
-            base_r2 = validation.pooled_r2(validation.score_rows(valid, base)).first()["r2"]
-            blend_r2, tried = None, False
-            if base_r2 is not None and base_r2 < self.config.r2_goal:
-                tried = True
-                blend = BlendScorer(base, self.ridge("train"), self.config.blend_weight)
-                blend_r2 = validation.pooled_r2(validation.score_rows(valid, blend)).first()["r2"]
+            base_r2, blend_r2, tried = validation.blend_check(
+                self.valid_rows(), base, self.ridge("train"), self.config.r2_goal, self.config.blend_weight)
             return BaseModelResult(base, base_r2, blend_r2, tried)
 
         return self._memo(("validate", name or self.config.model), run)
