@@ -66,15 +66,19 @@ def supervised_frame(panel: DataFrame, include_current: bool = True, keys=SERIES
     That is each series from its 13th row on.  ``customer_code_freq`` and
     ``item_code_freq`` are each code's share of the frame's rows.  Shares are
     computed without any single-task step: the customer count is a window on
-    the customer partitioning, the item count a small aggregate joined back,
-    and the frame size a scalar subquery.
+    the customer partitioning, the item count an aggregate of series lengths
+    joined back, and the frame size a scalar subquery.
     """
     hist = history_features(panel, include_current, keys)
     # A row with 12 earlier rows has every lag and rolling mean.
     full = hist.where(F.col("lag_12").isNotNull())
     cust_rows = F.count(F.lit(1)).over(Window.partitionBy("customer_code"))
     full = full.withColumn("_cust_rows", cust_rows)
-    items = full.groupBy("item_code").agg(F.count(F.lit(1)).alias("_item_rows"))
+    # A series of n months has max(n - 12, 0) frame rows, so item counts come
+    # from series lengths: an aggregate, not a second sorted window pass.
+    lengths = panel.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    items = lengths.groupBy("item_code").agg(F.sum(F.greatest(F.col("_n") - 12, F.lit(0))).alias("_item_rows"))
+    items = items.where(F.col("_item_rows") > 0)
     total = items.agg(F.sum("_item_rows")).scalar()
     x = full.join(items, "item_code")
     return x.select(
