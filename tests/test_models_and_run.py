@@ -98,3 +98,18 @@ def test_saved_tree_model_is_reused(spark, sf_small):
     a = sorted(r.prediction for r in validation.score_rows(valid, scorer).collect())
     b = sorted(r.prediction for r in validation.score_rows(valid, reloaded).collect())
     assert a == b
+
+
+def test_ingest_rerun_gives_the_same_tables(spark, scratch):
+    from dairycast.plans.ingest import ingest_sales
+
+    out = os.path.join(scratch, "ingest")
+    sales = regime_sales(spark)
+    first = sorted(map(tuple, ingest_sales(spark, sales, out).collect()))
+    clean_first = spark.read.parquet(os.path.join(out, "clean_sales")).count()
+    second = sorted(map(tuple, ingest_sales(spark, sales, out).collect()))
+    assert first == second
+    assert spark.read.parquet(os.path.join(out, "clean_sales")).count() == clean_first == sales.count()
+    with pytest.raises(MissingColumnsError):
+        ingest_sales(spark, sales.drop("customer_code"), os.path.join(scratch, "never"))
+    assert not os.path.exists(os.path.join(scratch, "never"))
