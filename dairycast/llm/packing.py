@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from dairycast.llm.common import ranked, written
 
 #: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_500_000
 
 
 class WordTokenizer:
@@ -33,19 +34,19 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
-        if new := set(words) - self.known.keys():
+        if new := [w for w in set(words) if w not in self.known]:
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = set(words)
-            new = list(new)
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+                new = list(set(words))
+            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
         return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer, kept from task to task."""
+    """The worker's tokenizer, kept from task to task; Spark's tasks are its parallelism."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path)
 
 
