@@ -131,3 +131,35 @@ UNUSED_CATALOG_ITEMS_SQL = with_clean_sales("""
 SELECT item_code, item_name, category FROM item_catalog
 WHERE item_code NOT IN (SELECT item_code FROM clean_sales)
 """)
+
+
+def depot_month_coverage(clean: DataFrame, batches: DataFrame) -> DataFrame:
+    """Days with sales of every depot in every month, so that missing files aren't taken for low demand.
+
+    Lines are counted per file and day before the manifest is looked up.  Every
+    depot has a row for every month in which any depot sold; files that the
+    manifest lacks form a null depot.
+    """
+    daily = clean.groupBy("batch_id", "sale_date").agg(F.count(F.lit(1)).alias("lines"))
+    sold = daily.join(batches.select("batch_id", "depot"), "batch_id", "left").groupBy(
+        "depot", F.trunc("sale_date", "month").alias("sale_month"), "sale_date").agg(F.sum("lines").alias("lines"))
+    found = sold.groupBy("depot", "sale_month").agg(
+        F.count("sale_date").alias("days_with_sales"), F.max("sale_date").alias("last_sale_date"), F.sum("lines").alias("lines"))
+    months = found.agg(F.sort_array(F.collect_set("sale_month")).alias("months"))
+    grid = found.select("depot").distinct().select("depot", F.explode(months.scalar()).alias("sale_month"))
+    same = grid["depot"].eqNullSafe(found["depot"]) & (grid["sale_month"] == found["sale_month"])
+    return grid.join(found, same, "left").select(
+        grid["depot"], grid["sale_month"], F.day(F.last_day(grid["sale_month"])).alias("days_in_month"),
+        F.coalesce("days_with_sales", F.lit(0)).cast("int").alias("days_with_sales"), "last_sale_date",
+        F.coalesce("lines", F.lit(0)).alias("lines"))
+
+
+DEPOT_MONTH_COVERAGE_SQL = with_clean_sales("""
+, rows AS (SELECT b.depot, date_trunc('month', c.sale_date)::DATE AS sale_month, c.sale_date
+           FROM clean_sales c LEFT JOIN sales_batches b ON c.batch_id = b.batch_id),
+grid AS (SELECT * FROM (SELECT DISTINCT depot FROM rows) CROSS JOIN (SELECT DISTINCT sale_month FROM rows))
+SELECT g.depot, g.sale_month, day(last_day(g.sale_month))::INT AS days_in_month,
+       count(DISTINCT r.sale_date)::INT AS days_with_sales, max(r.sale_date) AS last_sale_date, count(r.sale_date) AS lines
+FROM grid g LEFT JOIN rows r ON g.depot IS NOT DISTINCT FROM r.depot AND g.sale_month = r.sale_month
+GROUP BY g.depot, g.sale_month
+""")

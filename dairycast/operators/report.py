@@ -170,3 +170,19 @@ def safety_stock_by_series(clean: DataFrame, scores: DataFrame, keys=SERIES_KEYS
     return out.select(*keys, rate.alias("stale_rate"), "r2", error_term("r2").alias("error_term")).withColumn(
         "safety_factor", safety_factor("stale_rate", "error_term")
     )
+
+
+def production_plan(monthly: DataFrame, last: DataFrame, stale_by_item: DataFrame, catalog: DataFrame, r2: float | None) -> DataFrame:
+    """Forecast demand per item and month after the last sold month, with safety stock, in units and litres.
+
+    Negative forecasts count as no demand.  ``last`` is the one-row table of
+    the last month in the panel; products missing from the catalog have no
+    litres.
+    """
+    demand = monthly.where(F.col("MonthStart") > last.scalar()).groupBy("item_code", "MonthStart").agg(
+        F.count(F.lit(1)).alias("n_series"), F.sum(F.greatest("yhat_monthly", F.lit(0.0))).alias("forecast_qty"))
+    rates = stale_by_item.select("item_code", safety_factor("stale_rate", error_term(F.lit(r2).cast("double"))).alias("safety_factor"))
+    planned = demand.join(rates, "item_code", "left").join(catalog.select("item_code", "pack_size_ml"), "item_code", "left")
+    plan = F.col("forecast_qty") * (1 + F.col("safety_factor"))
+    return planned.select("item_code", "MonthStart", "n_series", "forecast_qty", "safety_factor",
+                          plan.alias("plan_qty"), (plan * F.col("pack_size_ml") / 1000).alias("plan_litres"))

@@ -16,7 +16,6 @@ is one aggregation over the partitioned rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -61,11 +60,6 @@ def preset(name: str, **overrides) -> TreePreset:
     return replace(PRESETS[name], **overrides) if overrides else PRESETS[name]
 
 
-#: Training rows per partition; smaller inputs are packed into fewer partitions
-#: because each tree level is one Spark job whose fixed cost grows with tasks.
-ROWS_PER_PARTITION = 100_000
-
-
 def estimator(p: TreePreset, seed: int = 42, label: str = "y"):
     common = dict(featuresCol="_features", labelCol=label, predictionCol="prediction", seed=seed,
                   maxDepth=p.max_depth, maxBins=p.max_bins, minInstancesPerNode=p.min_rows_per_leaf,
@@ -81,15 +75,12 @@ def estimator(p: TreePreset, seed: int = 42, label: str = "y"):
 def fit_trees(train: DataFrame, p: TreePreset, features: Sequence[str] = FEATURE_COLUMNS,
               label: str = "y", seed: int = 42) -> ModelScorer:
     """Fit one preset on the training rows and return it as a scorer."""
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
-        train.select(*features, label)
-    )
-    rows = assembled.count()
-    if rows == 0:
+    # Rows are sampled by their place in a partition: a layout that follows from
+    # the rows alone gives the same trees however the input was split.
+    rows = train.select(*features, label).repartition(*features).sortWithinPartitions(*features, label)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
+    if assembled.isEmpty():
         raise EmptyTrainingSetError("the training side is empty; nothing to fit")
-    parts = max(2, math.ceil(rows / ROWS_PER_PARTITION))
-    if parts < assembled.rdd.getNumPartitions():
-        assembled = assembled.coalesce(parts)
     model = estimator(p, seed, label).fit(assembled)
     return ModelScorer(model=model, features=tuple(features), label=p.name)
 

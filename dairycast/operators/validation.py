@@ -27,7 +27,7 @@ def r2_by_series(holdout: DataFrame, scorer, keys=SERIES_KEYS) -> DataFrame:
 
 
 def blend_check(valid: DataFrame, base, partner, goal: float = 0.5, weight: float = 0.7):
-    """Pooled R-squared of ``base`` and, only below ``goal``, of the blend with ``partner``.
+    """Pooled R-squared of ``base`` and, only below ``goal``, of the blend with what ``partner()`` returns.
 
     Returns ``(base_r2, blend_r2, blend_tried)``.  An undefined base score is
     not below the goal, so it never triggers the blend.
@@ -37,7 +37,7 @@ def blend_check(valid: DataFrame, base, partner, goal: float = 0.5, weight: floa
     base_r2 = pooled_r2(score_rows(valid, base)).first()["r2"]
     if base_r2 is None or base_r2 >= goal:
         return base_r2, None, False
-    blend_r2 = pooled_r2(score_rows(valid, BlendScorer(base, partner, weight))).first()["r2"]
+    blend_r2 = pooled_r2(score_rows(valid, BlendScorer(base, partner(), weight))).first()["r2"]
     return base_r2, blend_r2, True
 
 

@@ -58,13 +58,26 @@ def build_report(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
 
 
 def report_highlights(sections: dict[str, DataFrame]) -> DataFrame:
-    """The headline figures of a report as (section, metric, value) rows."""
+    """Every section of a report as (section, metric, value) rows; a metric names the row's month, bin or series."""
     def melt(section: str, df: DataFrame, cols: list[str]) -> DataFrame:
         stack = F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
                                     for c in cols]))
         return df.select(F.lit(section).alias("section"), stack.alias("_m")).select("section", "_m.metric", "_m.value")
 
+    def rows(section: str, df: DataFrame, keys: list[str], value: str) -> DataFrame:
+        label = F.concat_ws(" ", *[F.col(f"`{k}`").cast("string") for k in keys])
+        return df.select(F.lit(section).alias("section"), label.alias("metric"), F.col(value).cast("double").alias("value"))
+
+    series = ["Customer Code", "Item Code"]
     parts = [
+        rows("trend", sections["trend"], ["kind", "MonthStart"], "value"),
+        rows("seasonality", sections["seasonality"], ["month"], "avg_total_net"),
+        rows("validation", sections["validation_metrics"], ["metric"], "value"),
+        rows("monthly preview", sections["monthly_preview"], [*series, "MonthStart"], "yhat_monthly"),
+        rows("quarterly preview", sections["quarterly_preview"], [*series, "quarter"], "yhat_quarterly"),
+        rows("yearly preview", sections["yearly_preview"], [*series, "year"], "yhat_yearly"),
+        rows("top series", sections["top_series"], sections["top_series"].columns[:-1], sections["top_series"].columns[-1]),
+        rows("r2 histogram", sections["r2_histogram"], sections["r2_histogram"].columns[:-1], sections["r2_histogram"].columns[-1]),
         melt("profile", sections["profile"], ["n_rows", "n_customers", "n_items", "n_routes",
                                               "total_sales_qty", "total_stales_qty", "total_net_qty"]),
         melt("model", sections["run_summary"], ["r2_overall", "train_rows", "valid_rows", "total_rows"]),

@@ -5,16 +5,12 @@ that several later steps read (clean rows, panel, training frame, forecast
 state), so a query asking for, say, per-series scores does not rebuild the
 panel for every Spark job it triggers.  Fitted models are kept per job and
 per Spark application, because refitting 1200 boosted trees for every
-result table would dominate the run.  Tree models fitted on a table folder
-are also saved below the session's shared work folder, keyed by the input
-file, the split settings and the preset, so a later job on the same input
-loads them instead of fitting again.
+result table would dominate the run.  They are fitted anew once the input's
+files change.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -25,27 +21,13 @@ from pyspark.sql import functions as F
 from dairycast.config import ForecastConfig
 from dairycast.operators import cleaning, features, forecast, panel, ridge, trees, validation
 from dairycast.operators.scoring import LinearScorer
+from dairycast.session import file_stamp
 from dairycast.sources import tables
 from dairycast.sources.sales_files import as_raw_sales
 
+#: Models fitted on table folders, by application, files and settings.
 _FITTED: dict[tuple, object] = {}
 
-#: Preset fields replaced in every job that does not pass its own, e.g.
-#: ``{"trees": 20}`` for a quick trial run.  Empty means the full presets.
-DEFAULT_TREE_OVERRIDES: dict = {}
-
-
-def _input_identity(spark: SparkSession, base_dir: str, sales: DataFrame | None = None) -> tuple:
-    if sales is not None:
-        return (spark.sparkContext.applicationId, "frame", id(sales))
-    path = tables.table_path(base_dir, "dairy_sales")
-    try:
-        st = os.stat(path)
-        stamp = (st.st_size, int(st.st_mtime))
-    except OSError:
-        stamp = ()
-    return (spark.sparkContext.applicationId, os.path.abspath(path) if "://" not in path else path, stamp)
-
 
 @dataclass
 class BaseModelResult:
@@ -66,9 +48,11 @@ class SalesJob:
     spark: SparkSession
     base_dir: str
     config: ForecastConfig = field(default_factory=ForecastConfig)
-    tree_overrides: dict = field(default_factory=lambda: dict(DEFAULT_TREE_OVERRIDES))
+    tree_overrides: dict = field(default_factory=dict)
     #: Raw sale lines to use instead of ``<base_dir>/dairy_sales.parquet``.
     sales: DataFrame | None = None
+    #: Models fitted on ``sales``, which only this job knows to be the same rows.
+    fitted: dict = field(default_factory=dict)
 
     # ---- inputs -------------------------------------------------------
     @cached_property
@@ -148,10 +132,13 @@ class SalesJob:
 
     # ---- models ---------------------------------------------------------
     def _memo(self, key: tuple, fit):
-        full_key = (_input_identity(self.spark, self.base_dir, self.sales), self.config, tuple(sorted(self.tree_overrides.items())), *key)
-        if full_key not in _FITTED:
-            _FITTED[full_key] = fit()
-        return _FITTED[full_key]
+        known, files = self.fitted, ()
+        if self.sales is None:
+            known, files = _FITTED, file_stamp(self.spark, tables.table_path(self.base_dir, "dairy_sales"))
+        key = (self.spark.sparkContext.applicationId, files, self.config, tuple(sorted(self.tree_overrides.items())), *key)
+        if key not in known:
+            known[key] = fit()
+        return known[key]
 
     def ridge(self, on: str = "train", include_current: bool | None = None) -> LinearScorer:
         """Ridge fitted on the training side (``on='train'``) or on all frame rows."""
@@ -169,31 +156,7 @@ class SalesJob:
             return self.ridge(on)
         rows = self.train_rows() if on == "train" else self.frame()
         p = self.tree_preset(name)
-        return self._memo(("trees", name, on), lambda: self._fit_or_load(rows, p, on))
-
-    def _saved_model_path(self, p: trees.TreePreset, on: str) -> str | None:
-        """Where a tree model of this input is saved; ``None`` for an in-memory input."""
-        if self.sales is not None:
-            return None
-        ident = _input_identity(self.spark, self.base_dir)[1:]
-        if not ident[1]:
-            return None
-        c = self.config
-        key = repr((ident, p, on, c.valid_months, c.include_current, c.seed))
-        from dairycast.session import work_path
-
-        return work_path(self.spark, "models", f"{p.name}-{on}-{hashlib.sha1(key.encode()).hexdigest()[:16]}")
-
-    def _fit_or_load(self, rows: DataFrame, p: trees.TreePreset, on: str):
-        from dairycast.session import path_exists
-
-        path = self._saved_model_path(p, on)
-        if path is not None and path_exists(self.spark, f"{path}/data/_SUCCESS"):
-            return trees.load_trees(path, p)
-        scorer = trees.fit_trees(rows, p, seed=self.config.seed)
-        if path is not None:
-            trees.save_trees(scorer, path)
-        return scorer
+        return self._memo(("trees", name, on), lambda: trees.fit_trees(rows, p, seed=self.config.seed))
 
     def validate_base(self, name: str | None = None) -> BaseModelResult:
         """Score the base model on the validation months; try the ridge blend below the goal."""
@@ -201,7 +164,7 @@ class SalesJob:
         def run() -> BaseModelResult:
             base = self.model(name)
             base_r2, blend_r2, tried = validation.blend_check(
-                self.valid_rows(), base, self.ridge("train"), self.config.r2_goal, self.config.blend_weight)
+                self.valid_rows(), base, lambda: self.ridge("train"), self.config.r2_goal, self.config.blend_weight)
             return BaseModelResult(base, base_r2, blend_r2, tried)
 
         return self._memo(("validate", name or self.config.model), run)
@@ -230,4 +193,8 @@ class SalesJob:
     def base_scores(self, name: str | None = None) -> DataFrame:
         """Per-series R-squared of the base model fitted on the training side."""
         name = name or self.config.model
-        return validation.r2_by_series(self.holdout(), self.model(name, on="train"))
+
+        def run() -> DataFrame:
+            return validation.r2_by_series(self.holdout(), self.model(name, on="train")).persist(StorageLevel.MEMORY_AND_DISK)
+
+        return self._memo(("scores", name), run)

@@ -70,6 +70,12 @@ def unused_catalog_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.unused_catalog_items(job.clean, job.catalog)
 
 
+def depot_month_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days of each month that every depot's files cover."""
+    job = _job(spark, base_dir)
+    return quality.depot_month_coverage(job.clean, job.batches)
+
+
 # ---- profile and panel --------------------------------------------------
 def eda_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row profile of the clean sales with exact distinct counts."""
@@ -394,6 +400,14 @@ def safety_stock_by_series(spark: SparkSession, base_dir: str, model: str = "gbt
     return report.safety_stock_by_series(job.clean, job.base_scores())
 
 
+def production_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and litres to produce per product and month: past-only ridge forecast plus safety stock."""
+    job = _job(spark, base_dir, include_current=False)
+    r2 = validation.pooled_r2(validation.score_rows(job.valid_rows(), job.ridge("train"))).first()["r2"]
+    return report.production_plan(
+        job.forecast_monthly(job.ridge("all")), job.panel.agg(F.max("ds").alias("last")), panel.stale_rate_by_item(job.clean, job.catalog), job.catalog, r2)
+
+
 # ---- whole jobs -----------------------------------------------------------
 def sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the delivered lines into clean and quarantine tables; counts per file."""
@@ -420,6 +434,67 @@ def forecast_report(spark: SparkSession, base_dir: str, model: str = "gbt_leaves
     return report_highlights(build_report(spark, work_path(spark, "forecast_run", model)))
 
 
+# ---- the same tables with ridge as base model --------------------------------
+def validation_metrics_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation R-squared of ridge as the base model."""
+    return validation_metrics(spark, base_dir, "ridge")
+
+
+def run_summary_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reported R-squared and split counts of a ridge run."""
+    return run_summary(spark, base_dir, "ridge")
+
+
+def r2_histogram_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histogram of ridge's per-series scores in 40 bins."""
+    return r2_histogram(spark, base_dir, "ridge")
+
+
+def r2_density_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kernel density of ridge's per-series scores."""
+    return r2_density(spark, base_dir, "ridge")
+
+
+def r2_summary_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bad and good series counts and median score of ridge."""
+    return r2_summary(spark, base_dir, "ridge")
+
+
+def top_series_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten series with the largest ridge forecast."""
+    return top_series(spark, base_dir, "ridge")
+
+
+def history_vs_forecast_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History and ridge forecast totals for the overlay chart."""
+    return history_vs_forecast(spark, base_dir, "ridge")
+
+
+def safety_stock_factor_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One global safety-stock factor from ridge's validation."""
+    return safety_stock_factor(spark, base_dir, "ridge")
+
+
+def weak_series_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Series that ridge validates below the goal."""
+    return weak_series(spark, base_dir, "ridge")
+
+
+def safety_stock_by_series_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Safety-stock factor per series from ridge's scores."""
+    return safety_stock_by_series(spark, base_dir, "ridge")
+
+
+def forecast_run_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole job with ridge: nine written tables and the run summary."""
+    return forecast_run(spark, base_dir, "ridge")
+
+
+def forecast_report_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report over a ridge run's written tables."""
+    return forecast_report(spark, base_dir, "ridge")
+
+
 def forecast_accuracy_by_regime(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling-retrain error per as-of month and series regime, to see what short histories cost."""
     from dairycast.plans.backtest import accuracy_by_regime

@@ -19,6 +19,7 @@ REFERENCE_SQL = {
     "repeated_sales_lines": quality.REPEATED_SALES_LINES_SQL,
     "batch_reconciliation": quality.BATCH_RECONCILIATION_SQL,
     "arrival_lag_profile": quality.ARRIVAL_LAG_PROFILE_SQL,
+    "depot_month_coverage": quality.DEPOT_MONTH_COVERAGE_SQL,
     "unknown_codes": quality.UNKNOWN_CODES_SQL,
     "unused_catalog_items": quality.UNUSED_CATALOG_ITEMS_SQL,
     "eda_summary": panel.EDA_SUMMARY_SQL,

@@ -30,12 +30,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared work folder (the parent of the checkpoint folder)."""
-    base = checkpoint_dir(spark)
-    base = base.rstrip("/")
+    """A path below the shared work folder, the same in every session that names the folder."""
+    own = checkpoint_dir(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = (shared or own).rstrip("/")
     return "/".join([base, "dairycast", *parts])
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files at a path of any Hadoop scheme; changes whenever its content does."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found))
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name below the work folder for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")

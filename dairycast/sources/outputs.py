@@ -58,6 +58,7 @@ def sort_output(df: DataFrame, name: str) -> DataFrame:
 def write_table(df: DataFrame, out_dir: str, name: str) -> None:
     """Write one result table as headed CSV in its fixed order, replacing earlier output."""
     (with_output_headers(sort_output(df, name)).write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(table_dir(out_dir, name)))
 
 

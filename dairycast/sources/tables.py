@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dairycast.session import file_stamp
+
+#: Files of each table as they were when this process last read it.
+_SEEN: dict[str, tuple] = {}
+
 RAW_SALES_COLUMNS = (
     "batch_id", "line_no", "sale_date", "item_code", "route_code", "customer_code",
     "sales_qty", "stales_qty", "invoice_no", "amount", "remarks",
@@ -15,8 +20,17 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read ``<base_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan.
+
+    If the table's files have changed since the last read, whatever the session
+    has cached of them is dropped first.
+    """
+    path = table_path(base_dir, name)
+    stamp = file_stamp(spark, path)
+    if _SEEN.setdefault(path, stamp) != stamp:
+        spark.catalog.refreshByPath(path)
+        _SEEN[path] = stamp
+    return spark.read.parquet(path)
 
 
 def balance_partitions(df: DataFrame) -> DataFrame:

@@ -81,23 +81,46 @@ def test_written_forecast_is_sorted(spark, scratch):
     assert len(keys) == 48 and keys == sorted(keys)
 
 
-def test_saved_tree_model_is_reused(spark, sf_small):
-    from dairycast.plans import job as job_module
-    from dairycast.plans.job import SalesJob
-    from dairycast.session import path_exists
-
-    first = SalesJob(spark, sf_small, tree_overrides={"trees": 3})
-    scorer = first.model("gbt_depth")
-    path = first._saved_model_path(first.tree_preset("gbt_depth"), "train")
-    assert path_exists(spark, f"{path}/data/_SUCCESS")
-    job_module._FITTED.clear()
-    second = SalesJob(spark, sf_small, tree_overrides={"trees": 3})
-    reloaded = second.model("gbt_depth")
-    assert reloaded is not scorer
-    valid = second.valid_rows()
-    a = sorted(r.prediction for r in validation.score_rows(valid, scorer).collect())
-    b = sorted(r.prediction for r in validation.score_rows(valid, reloaded).collect())
-    assert a == b
+def test_changed_input_gives_new_results(spark, sf_small, scratch):
+    from dairycast.plans import queries
+
+    sales = spark.read.parquet(os.path.join(sf_small, "dairy_sales.parquet"))
+    tables = (queries.monthly_demand, queries.ridge_coefficients, queries.total_forecast_ridge)
+
+    def results(base):
+        return [sorted(map(str, table(spark, base).collect())) for table in tables]
+
+    for base in (scratch, f"file://{scratch}/again"):
+        path = f"{base}/dairy_sales.parquet"
+        sales.where("batch_id % 2 = 0").write.parquet(path)
+        before = results(base)
+        assert results(base) == before
+        sales.write.mode("overwrite").parquet(path)
+        after = results(base)
+        assert all(a != b for a, b in zip(before, after))
+        assert after[0] == results(sf_small)[0]
+
+
+def test_written_codes_keep_their_spaces(spark, scratch):
+    df = spark.createDataFrame([("C", "ITM5", "2025", 1.0), ("C", "ITM5 ", "2025", 2.0), (" C", "ITM5", "2025", 3.0)],
+                               "customer_code string, item_code string, quarter string, yhat_quarterly double")
+    outputs.write_table(df, scratch, "forecast_quarterly")
+    found = outputs.read_table(spark, scratch, "forecast_quarterly")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_report_shows_every_section(spark, scratch):
+    from dairycast.plans.forecast_report import build_report, report_highlights
+
+    out = os.path.join(scratch, "report")
+    run_forecast(spark, regime_sales(spark), out, ForecastConfig(model="ridge"))
+    written = outputs.read_outputs(spark, out)
+    found = {}
+    for r in report_highlights(build_report(spark, out)).collect():
+        found.setdefault(r.section, {})[r.metric] = r.value
+    assert {f"history {r.MonthStart}": r.Total_Net for r in written["viz_total_history"].collect()}.items() <= found["trend"].items()
+    assert len(found["monthly preview"]) == 10 and 1 <= len(found["top series"]) <= 10
+    assert set(found) >= {"profile", "seasonality", "validation", "r2 histogram", "diagnostics", "recommendations", "model"}
 
 
 def test_ingest_rerun_gives_the_same_tables(spark, scratch):

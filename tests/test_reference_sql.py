@@ -2,7 +2,7 @@
 
 import pytest
 
-from dairycast.compare import diff, duckdb_rows
+from tests.compare import diff, duckdb_rows
 from dairycast.plans import queries
 from dairycast.plans.reference_sql import REFERENCE_SQL
 

@@ -132,11 +132,15 @@ def test_blend_only_below_the_goal(spark, built):
     partner = ridge.fit_ridge(train)
     # A made-up poor scorer: a constant far from the validation values.
     poor = LinearScorer(0.0, tuple(0.0 for _ in FEATURE_COLUMNS), label="poor")
-    base_r2, blend_r2, tried = validation.blend_check(valid, poor, partner)
+    base_r2, blend_r2, tried = validation.blend_check(valid, poor, lambda: partner)
     assert tried and base_r2 < 0.5
     manual = valid.select("y", (0.3 * partner.expression()).alias("prediction"))
     assert blend_r2 == pytest.approx(validation.pooled_r2(manual).first().r2)
     rows = {r.metric: r for r in validation.validation_metrics(spark, base_r2, "poor", blend_r2, tried).collect()}
     assert rows["r2_blend"].model == "poor+ridge" and rows["r2"].model == "poor"
     assert validation.reported_r2(base_r2, blend_r2, tried) == max(base_r2, blend_r2)
-    assert validation.blend_check(valid, LAST_MONTH, partner)[2] is False
+
+    def unneeded():
+        raise AssertionError("no partner is fitted while the base model meets the goal")
+
+    assert validation.blend_check(valid, LAST_MONTH, unneeded)[2] is False
