@@ -82,7 +82,7 @@ def fingerprint_edits(docs: DataFrame, row_id: str = "doc_id", text: str = "text
     copy of the row that follows it, so the texts are shuffled once and no
     range is more than a fraction of the table.  ``row_id`` must be a unique
     number, and rows without one are left out; a null text is empty; no documents give no rows.  Returns
-    ``row_id``, ``n_chars``, ``edited_text``, ``marks``, ``edited_marks`` and
+    ``row_id``, ``n_chars``, ``edited_sha256``, ``marks``, ``edited_marks`` and
     ``next_marks``.
     """
     spark = docs.sparkSession
@@ -113,10 +113,11 @@ def fingerprint_edits(docs: DataFrame, row_id: str = "doc_id", text: str = "text
         F.max(F.when(~F.col("edited"), F.col("marks"))).alias("marks"), F.max(F.when(F.col("edited"), F.col("marks"))).alias("edited_marks"),
     )
     none = F.array().cast("array<int>")
+    sizes = texts.select("part", "copy", "id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"))
     return (
-        texts.drop("text").join(marks, ["part", "copy", "id"], "left")
+        sizes.join(marks, ["part", "copy", "id"], "left")
         .withColumns({c: F.coalesce(c, none) for c in ("marks", "edited_marks")})
         .withColumn("next_marks", F.lead("marks").over(order))
         .where(~F.col("copy"))
-        .select(F.col("id").alias(row_id), "n_chars", "edited_text", "marks", "edited_marks", "next_marks")
+        .select(F.col("id").alias(row_id), "n_chars", "edited_sha256", "marks", "edited_marks", "next_marks")
     )

@@ -97,7 +97,7 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     found = fingerprints.fingerprint_edits(load(spark, base_dir, "documents"))
     mark = lambda name: fingerprints.as_text(F.col(name))
     return found.select(
-        "doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        "doc_id", "n_chars", "edited_sha256",
         mark("marks").alias("fingerprint"), mark("edited_marks").alias("edited_fingerprint"),
         fingerprints.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
         fingerprints.likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),

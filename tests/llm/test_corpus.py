@@ -238,7 +238,7 @@ def test_fingerprints_of_edits(spark):
         text, following = text or "", texts[(i + 1) % len(texts)] or ""
         n = len(text) // 4
         r, edited = found[3 * i + 1], text[: len(text) - n] + following[:n]
-        assert (r.n_chars, r.edited_text) == (len(text), edited)
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         assert r.next_marks == found[3 * ((i + 1) % len(texts)) + 1].marks
         a, b = Counter(text.lower().split()), Counter(edited.lower().split())
         if a.total() > 100:
@@ -246,7 +246,7 @@ def test_fingerprints_of_edits(spark):
     assert abs(np.mean(gaps)) < 0.03 and np.std(gaps) < 0.08
     assert found[25].marks == found[28].marks and found[25].next == 1
     one = fingerprints.fingerprint_edits(documents(spark, ["only text"])).first()
-    assert one.edited_text == "only teon"
+    assert one.edited_sha256 == hashlib.sha256(b"only teon").hexdigest()
     assert fingerprints.fingerprint_edits(documents(spark, []).limit(0)).count() == 0
 
 
