@@ -98,7 +98,7 @@ def fingerprint_edits(docs: DataFrame, row_id: str = "doc_id", text: str = "text
             F.struct(F.col("range").alias("part"), F.lit(False).alias("copy")),
             F.when(F.col("also").isNotNull(), F.struct(F.col("also").alias("part"), F.lit(True).alias("copy"))),
         ))),
-    )
+    ).where("part is not null")
     order = Window.partitionBy("part").orderBy("copy", "id")
     size = F.char_length("text")
     cut = F.floor(size / 4).cast("int")
