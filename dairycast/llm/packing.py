@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from dairycast.llm.common import ranked, written
 
 #: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordTokenizer:
