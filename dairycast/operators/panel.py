@@ -7,7 +7,7 @@ task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dairycast.config import SERIES_KEYS
@@ -129,6 +129,11 @@ def stale_rate_by_item(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def regime(months: Column) -> Column:
+    """How a series of so many months is forecast: without, with part of, or with a full buffer of its own."""
+    return F.when(months <= 12, "short").when(months <= 23, "medium").otherwise("long")
+
+
 def series_profile(panel: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Length, span, gaps and forecast regime of every series."""
     prof = panel.groupBy(*keys).agg(
@@ -141,7 +146,7 @@ def series_profile(panel: DataFrame, keys=SERIES_KEYS) -> DataFrame:
         span.alias("span_months"),
         (span - n).alias("gap_months"),
         F.greatest(n - 12, F.lit(0)).cast("bigint").alias("x_rows"),
-        F.when(n <= 12, "short").when(n <= 23, "medium").otherwise("long").alias("regime"),
+        regime(n).alias("regime"),
     )
 
 

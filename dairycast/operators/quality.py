@@ -67,19 +67,17 @@ def arrival_lag_profile(clean: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def unknown_codes(clean: DataFrame, catalog: DataFrame, routes: DataFrame) -> DataFrame:
-    """Item and route codes of clean sales that no master table lists (exact match)."""
-    items = clean.groupBy(F.col("item_code").alias("code")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("net_qty").alias("net_qty")
-    )
-    items = items.join(catalog.select(F.col("item_code").alias("code")), "code", "left_anti")
-    route_rows = clean.where(F.col("route_code").isNotNull())
-    route_codes = route_rows.groupBy(F.col("route_code").alias("code")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("net_qty").alias("net_qty")
-    )
-    route_codes = route_codes.join(routes.select(F.col("route_code").alias("code")), "code", "left_anti")
-    return items.select(F.lit("item").alias("kind"), "code", "lines", "net_qty").unionByName(
-        route_codes.select(F.lit("route").alias("kind"), "code", "lines", "net_qty")
-    )
+    """Item and route codes of clean sales that no master table lists (exact match).
+
+    The lines are read once, summed per pair of codes, and only then per code.
+    """
+    pairs = clean.groupBy("item_code", "route_code").agg(F.count(F.lit(1)).alias("lines"), F.sum("net_qty").alias("net_qty"))
+    codes = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_code").alias("code")) for kind in ("item", "route")])
+    sold = pairs.select("lines", "net_qty", F.inline(codes)).where("code IS NOT NULL").groupBy("kind", "code").agg(
+        F.sum("lines").alias("lines"), F.sum("net_qty").alias("net_qty"))
+    known = catalog.select(F.lit("item").alias("kind"), F.col("item_code").alias("code")).unionByName(
+        routes.select(F.lit("route").alias("kind"), F.col("route_code").alias("code")))
+    return sold.join(known, ["kind", "code"], "left_anti")
 
 
 def unused_catalog_items(clean: DataFrame, catalog: DataFrame) -> DataFrame:

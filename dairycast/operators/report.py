@@ -186,3 +186,24 @@ def production_plan(monthly: DataFrame, last: DataFrame, stale_by_item: DataFram
     plan = F.col("forecast_qty") * (1 + F.col("safety_factor"))
     return planned.select("item_code", "MonthStart", "n_series", "forecast_qty", "safety_factor",
                           plan.alias("plan_qty"), (plan * F.col("pack_size_ml") / 1000).alias("plan_litres"))
+
+
+def route_capacity_plan(monthly: DataFrame, last: DataFrame, route_sales: DataFrame, routes: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Forecast load per delivery route and quarter, next to the route's busiest past quarter.
+
+    A series' demand after the last sold month is split over its routes by
+    their share of its sale lines.  ``route_sales`` holds ``lines`` and
+    ``net_qty`` per series, route and ``quarter_start``.  Lines without a route
+    count as one route with a null code.
+    """
+    demand = monthly.where(F.col("MonthStart") > last.scalar()).groupBy(*keys, "quarter").agg(
+        F.sum(F.greatest("yhat_monthly", F.lit(0.0))).alias("_demand"))
+    lines = route_sales.groupBy(*keys, "route_code").agg(F.sum("lines").alias("lines"))
+    shares = lines.withColumn("_share", F.col("lines") / F.sum("lines").over(Window.partitionBy(*keys)))
+    load = demand.join(shares, list(keys)).groupBy("route_code", "quarter").agg(
+        F.sum(F.col("_demand") * F.col("_share")).alias("forecast_qty"))
+    quarters = route_sales.groupBy("route_code", "quarter_start").agg(F.sum("net_qty").alias("net_qty"))
+    peaks = quarters.groupBy(F.col("route_code").alias("_route")).agg(F.max("net_qty").alias("peak_past_qty"))
+    out = load.join(peaks, F.col("route_code").eqNullSafe(F.col("_route"))).join(
+        routes.select("route_code", "depot", "cold_chain"), "route_code", "left")
+    return out.select("route_code", "quarter", "depot", "cold_chain", "forecast_qty", "peak_past_qty")

@@ -1,55 +1,62 @@
-"""Monthly retraining on a rolling window, scored against what then happened.
+"""Forecasts repeated from earlier months, scored against what then happened.
 
-For each of the last ``months`` months ``m`` of the training frame, a ridge
+*Monthly retraining.*  For each of the last ``months`` months ``m`` a ridge
 model is fitted on the past-only frame rows of the ``window`` months before
-``m`` and predicts every series' demand in ``m`` from history before ``m``
-only.  The past-only frame is used so that no feature contains the month
-being predicted.
-
-All retrains come from one grouped aggregation: each training row is
-replicated once per as-of month whose window contains it (derived from its
-own month, with no join), and the cross-product sums are grouped by as-of
-month.  Only the small per-month
-12 x 12 systems reach the driver; the fitted coefficients come back as a
-table of one row per month, joined to the rows they score.
+``m`` and predicts every series' demand in ``m``.  Code shares and the length
+of a series' history are those known in ``m``, so later months never change an
+earlier month's figures.  Each row is repeated once per month that it trains or
+is scored in, which makes all retrains one grouped aggregation; the small
+per-month systems alone reach the driver.
+
+*Horizon.*  The whole twelve-month forecast is made again from a year ago, and
+its error is shown per month ahead.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dairycast.config import FEATURE_COLUMNS
-from dairycast.functions.calendar import month_offset
+from dairycast.config import FEATURE_COLUMNS, SERIES_KEYS
+from dairycast.functions.calendar import month_index, month_offset
 from dairycast.functions.metrics import r2_aggregate
+from dairycast.operators import features as feature_tables
+from dairycast.operators import forecast, ridge
+from dairycast.operators.panel import regime
 
 
-def asof_months(frame: DataFrame, months: int) -> DataFrame:
-    latest = frame.agg(F.max("ds")).scalar()
-    return frame.sparkSession.range(months).select(
-        month_offset(latest, -F.col("id").cast("int")).alias("asof"))
-
+def asof_rows(frame: DataFrame, months: int = 6, window: int = 24) -> DataFrame:
+    """Frame rows by as-of month ``asof``: those that train its model, and those of the month itself to score.
 
-def rolling_ridge(frame: DataFrame, asof: DataFrame, window: int, alpha: float = 1.0,
-                  features=FEATURE_COLUMNS) -> DataFrame:
-    """Ridge coefficients per as-of month, fitted on rows with ``asof - window <= ds < asof``."""
-    spark: SparkSession = frame.sparkSession
+    ``trains`` tells them apart, ``train_rows`` counts the former, and the code
+    shares are taken over them.  ``known_months`` is how many months of the
+    series came before the row.  As-of months without a training row are left out.
+    """
+    latest = frame.agg(F.max("ds")).scalar()
+    first = month_offset(latest, 1 - months)
+    until = F.add_months("ds", window)
+    # A series enters the frame with its 13th month.
+    known = F.row_number().over(feature_tables.series_window()) + 11
+    asof = F.sequence(F.greatest("ds", first), F.least(until, latest), F.expr("INTERVAL 1 MONTH"))
+    rows = frame.withColumn("known_months", known).where(until >= first).withColumn("asof", F.explode(asof))
+    rows = rows.withColumn("trains", F.col("ds") < F.col("asof"))
+    items = rows.groupBy("asof", "item_code").agg(F.count_if("trains").alias("_item_rows"))
+    totals = items.groupBy("asof").agg(F.sum("_item_rows").alias("train_rows")).where("train_rows > 0")
+    customer_rows = F.count_if("trains").over(Window.partitionBy("customer_code", "asof"))
+    counted = rows.withColumn("_customer_rows", customer_rows).join(items, ["asof", "item_code"]).join(totals, "asof")
+    return counted.withColumns({
+        "customer_code_freq": F.col("_customer_rows") / F.col("train_rows"),
+        "item_code_freq": F.col("_item_rows") / F.col("train_rows"),
+    }).drop("_customer_rows", "_item_rows")
+
+
+def rolling_ridge(rows: DataFrame, alpha: float = 1.0, features=FEATURE_COLUMNS) -> DataFrame:
+    """Ridge coefficients per as-of month, fitted on its training rows of :func:`asof_rows`."""
     d = len(features)
-    shift = frame.agg(*[F.avg(F.col(c).cast("double")) for c in features], F.avg("y")).first()
-    sx, sy = [float(v) for v in shift[:d]], float(shift[d])
-    months = sorted(r[0] for r in asof.collect())
-    first, last = F.lit(months[0]), F.lit(months[-1])
-    # A row trains the as-of months after it and within the window: derived
-    # per row, so no join of rows against as-of months is needed.
-    start = F.greatest(F.add_months("ds", 1), first)
-    stop = F.least(F.add_months("ds", window), last)
-    span = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))).otherwise(
-        F.array().cast("array<date>"))
-    rows = frame.select("*", F.explode(span).alias("asof"))
-    consecutive = all((b.year * 12 + b.month) - (a.year * 12 + a.month) == 1 for a, b in zip(months, months[1:]))
-    if not consecutive:
-        rows = rows.where(F.col("asof").isin(*months))
+    train = rows.where("trains")
+    shift = train.agg(*[F.avg(F.col(c).cast("double")) for c in features], F.avg("y")).first()
+    sx, sy = [v or 0.0 for v in shift[:d]], shift[d] or 0.0
     cx = [F.col(c).cast("double") - F.lit(m) for c, m in zip(features, sx)]
     cy = F.col("y") - F.lit(sy)
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
@@ -57,9 +64,8 @@ def rolling_ridge(frame: DataFrame, asof: DataFrame, window: int, alpha: float =
             + [F.sum(cx[i]).alias(f"sx{i}") for i in range(d)]
             + [F.sum(cx[i] * cx[j]).alias(f"xx{i}_{j}") for i, j in pairs]
             + [F.sum(cx[i] * cy).alias(f"xy{i}") for i in range(d)])
-    grouped = rows.groupBy("asof").agg(*sums).collect()
     out = []
-    for g in grouped:
+    for g in train.groupBy("asof").agg(*sums).collect():
         n = int(g["n"])
         mx = np.array([g[f"sx{i}"] for i in range(d)]) / n
         my = g["sy"] / n
@@ -69,20 +75,20 @@ def rolling_ridge(frame: DataFrame, asof: DataFrame, window: int, alpha: float =
         xty = np.array([g[f"xy{i}"] for i in range(d)]) - n * mx * my
         w = np.linalg.solve(gram + alpha * np.eye(d), xty)
         b = (my + sy) - float(np.dot(w, mx + np.array(sx)))
-        out.append((g["asof"], n, float(b), [float(v) for v in w]))
-    return spark.createDataFrame(out, "asof date, train_rows bigint, intercept double, weights array<double>")
+        out.append((g["asof"], float(b), [float(v) for v in w]))
+    return rows.sparkSession.createDataFrame(out, "asof date, intercept double, weights array<double>")
 
 
 def backtest_predictions(frame_past_only: DataFrame, months: int = 6, window: int = 24, alpha: float = 1.0,
                          features=FEATURE_COLUMNS) -> DataFrame:
     """Each series' one-month-ahead prediction for each as-of month, next to what happened."""
-    asof = asof_months(frame_past_only, months)
-    coefs = rolling_ridge(frame_past_only, asof, window, alpha, features)
-    target = frame_past_only.join(F.broadcast(coefs), F.col("ds") == F.col("asof"))
+    rows = asof_rows(frame_past_only, months, window)
+    # One row per as-of month.
+    target = rows.where(~F.col("trains")).join(F.broadcast(rolling_ridge(rows, alpha, features)), "asof")
     pred = F.col("intercept")
     for i, c in enumerate(features):
         pred = pred + F.element_at("weights", i + 1) * F.col(c).cast("double")
-    return target.select("customer_code", "item_code", "asof", "train_rows", "y", pred.alias("prediction"))
+    return target.select(*SERIES_KEYS, "asof", "train_rows", "known_months", "y", pred.alias("prediction"))
 
 
 def _errors(scored: DataFrame, *keys: str) -> DataFrame:
@@ -99,12 +105,10 @@ def _errors(scored: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def accuracy_by_regime(frame_past_only: DataFrame, profile: DataFrame, months: int = 6, window: int = 24,
-                       alpha: float = 1.0) -> DataFrame:
-    """Backtest error per as-of month and series regime (short, medium, long history)."""
+def accuracy_by_regime(frame_past_only: DataFrame, months: int = 6, window: int = 24, alpha: float = 1.0) -> DataFrame:
+    """Backtest error per as-of month and regime, the length of a series' history before that month."""
     scored = backtest_predictions(frame_past_only, months, window, alpha)
-    scored = scored.join(profile.select("customer_code", "item_code", "regime"), ["customer_code", "item_code"])
-    return _errors(scored, "asof", "regime").withColumnRenamed("asof", "asof_month")
+    return _errors(scored.withColumn("regime", regime(F.col("known_months"))), "asof", "regime").withColumnRenamed("asof", "asof_month")
 
 
 def backtest(frame_past_only: DataFrame, months: int = 6, window: int = 24, alpha: float = 1.0,
@@ -112,3 +116,26 @@ def backtest(frame_past_only: DataFrame, months: int = 6, window: int = 24, alph
     """Per as-of month: rows trained on, series scored, totals and error measures."""
     scored = backtest_predictions(frame_past_only, months, window, alpha, features)
     return _errors(scored, "asof").withColumnRenamed("asof", "asof_month")
+
+
+def horizon_errors(panel: DataFrame, horizon: int = 12, alpha: float = 1.0) -> DataFrame:
+    """Error of the forecast made ``horizon`` months ago, per method and month ahead ``h``.
+
+    Models, code shares, fallback levels and origins come from the panel as it
+    was then.  ``ridge`` and ``ridge_past_only`` are the two recursive ridge
+    forecasts; ``last_value`` repeats the series' last month.  Only months with
+    sales can be compared, the same ones for every method.  Fails if no series
+    had 13 months by then.
+    """
+    known = panel.where(F.col("ds") <= month_offset(panel.agg(F.max("ds")).scalar(), -horizon))
+    last = known.groupBy(*SERIES_KEYS).agg(F.max("ds").alias("origin"), F.max_by("y", "ds").alias("last_value"))
+    ahead = (month_index("ds") - month_index("origin")).cast("int")
+    pairs = panel.join(last, list(SERIES_KEYS)).withColumn("h", ahead).where(F.col("h").between(1, horizon)).select(
+        *SERIES_KEYS, F.col("ds").alias("MonthStart"), "h", "y", "last_value")
+    for method, include_current in (("ridge", True), ("ridge_past_only", False)):
+        frame = feature_tables.supervised_frame(known, include_current).persist()
+        monthly = forecast.forecast_monthly(forecast.forecast_state(known, frame), ridge.fit_ridge(frame, alpha=alpha), horizon)
+        pairs = pairs.join(monthly.select(*SERIES_KEYS, "MonthStart", F.col("yhat_monthly").alias(method)), [*SERIES_KEYS, "MonthStart"])
+    methods = F.array(*[F.struct(F.lit(m).alias("method"), (F.col(m) - F.col("y")).alias("error")) for m in ("ridge", "ridge_past_only", "last_value")])
+    return pairs.select("h", F.inline(methods)).groupBy("method", "h").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs("error")).alias("mae"), F.avg("error").alias("bias"))

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dairycast.config import ForecastConfig
+from dairycast.config import SERIES_KEYS, ForecastConfig
 from dairycast.operators import cleaning, features, forecast, panel, ridge, trees, validation
 from dairycast.operators.scoring import LinearScorer
 from dairycast.session import file_stamp
@@ -83,6 +83,13 @@ class SalesJob:
         monthly = features.by_customer(panel.monthly_demand(self.clean))
         return monthly.persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def route_sales(self) -> DataFrame:
+        """Lines and net quantity per series, route and quarter."""
+        by = [*SERIES_KEYS, "route_code", F.trunc("sale_date", "quarter").alias("quarter_start")]
+        sums = self.clean.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), F.sum("net_qty").alias("net_qty"))
+        return sums.persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def history(self) -> DataFrame:
         return panel.total_history(self.panel)

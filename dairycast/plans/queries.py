@@ -408,6 +408,13 @@ def production_plan(spark: SparkSession, base_dir: str) -> DataFrame:
         job.forecast_monthly(job.ridge("all")), job.panel.agg(F.max("ds").alias("last")), panel.stale_rate_by_item(job.clean, job.catalog), job.catalog, r2)
 
 
+def route_capacity_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast load of every delivery route per quarter beside its busiest past quarter."""
+    job = _job(spark, base_dir, include_current=False)
+    last = job.panel.agg(F.max("ds").alias("last"))
+    return report.route_capacity_plan(job.forecast_monthly(job.ridge("all")), last, job.route_sales, job.routes)
+
+
 # ---- whole jobs -----------------------------------------------------------
 def sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the delivered lines into clean and quarantine tables; counts per file."""
@@ -499,8 +506,7 @@ def forecast_accuracy_by_regime(spark: SparkSession, base_dir: str) -> DataFrame
     """Rolling-retrain error per as-of month and series regime, to see what short histories cost."""
     from dairycast.plans.backtest import accuracy_by_regime
 
-    job = _job(spark, base_dir)
-    return accuracy_by_regime(job.frame(False), panel.series_profile(job.panel))
+    return accuracy_by_regime(_job(spark, base_dir).frame(False))
 
 
 def monthly_retrain_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -508,3 +514,10 @@ def monthly_retrain_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     from dairycast.plans.backtest import backtest
 
     return backtest(_job(spark, base_dir).frame(False))
+
+
+def forecast_horizon_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of last year's twelve-month forecasts per month ahead, beside repeating the last value."""
+    from dairycast.plans.backtest import horizon_errors
+
+    return horizon_errors(_job(spark, base_dir).panel)
