@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 DIMENSIONS = 512
 #: Letters are told apart by so many codes; 0 is all that isn't a letter.
 CODES = 64
-#: Texts compared at once.
-BLOCK = 128
+#: Texts compared at once, and trigrams whose vectors are held at once.
+BLOCK, GRAMS = 128, 4096
 UNKNOWN = "und"
 
 
@@ -63,8 +63,12 @@ def bundle(grams: list[np.ndarray]) -> np.ndarray:
     column = np.cumsum(seen) - 1
     counts = np.bincount(row * len(used) + column[flat], minlength=len(grams) * len(used)).reshape(len(grams), len(used))
     first, second, third = _letter_vectors()
-    vectors = first[used // CODES**2] * second[used // CODES % CODES] * third[used % CODES]
-    return counts.astype(np.float32) @ vectors.astype(np.float32)
+    bundles = np.zeros((len(grams), DIMENSIONS), np.float32)
+    for at in range(0, len(used), GRAMS):
+        part = used[at : at + GRAMS]
+        vectors = first[part // CODES**2] * second[part // CODES % CODES] * third[part % CODES]
+        bundles += counts[:, at : at + GRAMS].astype(np.float32) @ vectors.astype(np.float32)
+    return bundles
 
 
 def learn(docs: DataFrame, text: str, lang: str) -> dict[str, np.ndarray]:
@@ -122,4 +126,5 @@ def predict(text: Column, languages: dict[str, np.ndarray]) -> Column:
             scores.append(np.clip(cosines[np.arange(len(grams)), best], 0, 1))
         return pd.DataFrame({"lang": np.concatenate([*found, names[:0]]), "score": np.concatenate([*scores, np.zeros(0)])})
 
-    return nearest(text)
+    # Spark runs a deterministic function twice where a filter uses its result too.
+    return nearest.asNondeterministic()(text)
