@@ -14,6 +14,22 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
     return table and table.combine_chunks()
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of a partition sorted by ``key``, a few batches at a time, never parting rows of one key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or held and held[-1].column(key)[-1].as_py() != keys[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order that sorts rows by ``keys``, and where in it each new key starts."""
     order = np.lexsort(keys[::-1])

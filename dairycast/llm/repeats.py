@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dairycast.llm.buckets import gathered
+from dairycast.llm.buckets import whole_keys
 from dairycast.llm.common import written
 
 #: Symbols that make up a repeated string.
@@ -198,10 +199,13 @@ def repeated_starts(data: np.ndarray, sizes: np.ndarray, starts: np.ndarray, cop
 
 
 def mark_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs [low, high) of repeated starts in each distinct context of the partition."""
-    if (table := gathered(batches)) is None:
-        return
-    table = table.sort_by("key")
+    """Runs [low, high) of repeated starts in each distinct context of the partition, which is sorted by key."""
+    for table in whole_keys(batches, "key"):
+        yield from mark_table(table, length)
+
+
+def mark_table(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """The repeated starts of a table that holds all contexts of its keys."""
     key, size = table["key"].to_numpy(), table["n"].to_numpy().astype(np.int64) + length - 1
     ends = np.flatnonzero(np.append(key[1:] != key[:-1], True)) + 1
     cuts = ends[np.flatnonzero(np.diff(np.cumsum(size)[ends - 1] // MERGE_BYTES, append=-1))]
@@ -251,6 +255,7 @@ def remove_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
         .select("key", "whole", "copies", "n", F.expr(f"substring(text, int(start) + 1, n + {length - 1})").alias("context"))
         .where(F.octet_length("context") == F.col("n") + length - 1)
         .repartition("key")
+        .sortWithinPartitions("key")
     )
     marks = gathered_contexts.mapInArrow(lambda b: mark_repeats(b, length), "key long, whole long, low long, high long")
     spans = found.join(marks, ["key", "whole"]).groupBy("id").agg(
@@ -260,11 +265,12 @@ def remove_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n = [], []
-            for value, removed in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-                rest = cut_spans(value, removed) if removed else (value, 0)
+            texts = batch.column("text")
+            for value, removed in zip(texts, batch.column("spans"), strict=True):
+                rest = cut_spans(value.as_py(), removed.as_py()) if removed.is_valid else (value.as_py(), 0)
                 kept.append(rest[0])
                 n.append(rest[1])
-            sizes = pa.array([len(x) for x in batch.column("text").to_pylist()], pa.int64())
+            sizes = pc.binary_length(texts).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("id"), sizes, pa.array(kept, pa.binary()), pa.array(n, pa.int64())], ["id", "n_bytes", "kept", "n_spans"])
 
     return rows.join(spans, "id", "left").mapInArrow(cut, "id long, n_bytes long, kept binary, n_spans long").withColumnRenamed("id", row_id)

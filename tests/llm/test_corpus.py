@@ -9,12 +9,14 @@ from base64 import b32encode
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dairycast.llm import embeddings, fingerprints, language, licenses, mixing, packing, repeats, sharding, simhash, warc
+from dairycast.llm.buckets import whole_keys
 from dairycast.llm.common import ranked, split_buckets
 from dairycast.llm.components import connected_components
 from dairycast.session import fresh_work_path
@@ -207,6 +209,15 @@ def test_growing_the_ring_moves_few_rows():
     assert sum(before[k] != after[k] for k in before) < 0.35 * len(before)
 
 
+def test_whole_keys_never_parts_a_key():
+    keys = [1, 1, 1, 2, 3, 3, 3, 3, 3, 3, 4, 5, 5, 6]
+    for size in range(1, len(keys) + 1):
+        batches = pa.Table.from_pydict({"k": keys}).to_batches(max_chunksize=size)
+        parts = [t["k"].to_pylist() for t in whole_keys(iter([batches[0].slice(0, 0), *batches]), "k")]
+        assert sum(parts, []) == keys
+        assert not any(set(a) & set(b) for a, b in zip(parts, parts[1:]))
+
+
 def removed_bytes(texts, length):
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     for t in texts:
