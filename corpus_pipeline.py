@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take out passages that occur elsewhere; documents of which nothing is left go."""
-    kept = repeats.remove_repeats(docs).select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("text"))
+    kept = repeats.remove_repeats(docs, characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
     rest = docs.drop("text", "n_chars").join(kept, "doc_id").where("text <> ''")
     return rest.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 

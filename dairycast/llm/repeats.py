@@ -223,23 +223,37 @@ def mark_table(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         ], ["key", "whole", "low", "high"])
 
 
-def cut_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-    """The text without the spans, which may overlap, and the number of separate pieces taken out."""
-    kept, at, n = [], 0, 0
-    for low, high in sorted((s["low"], s["high"]) for s in spans):
-        if low > at or not n:
-            kept.append(text[at:low])
-            n += 1
-        at = max(at, high)
-    return b"".join([*kept, text[at:]]), n
-
+def cut_spans(text: bytes, spans: list[dict], characters: bool = False) -> tuple[bytes, int]:
+    """The text without the spans, which may overlap, and the number of separate pieces taken out.
 
-def remove_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+    With ``characters``, a UTF-8 character that a piece covers only in part stays whole.
+    """
+    pieces: list[list[int]] = []
+    for low, high in sorted((s["low"], s["high"]) for s in spans):
+        if pieces and low <= pieces[-1][1]:
+            pieces[-1][1] = max(pieces[-1][1], high)
+        else:
+            pieces.append([low, high])
+    if characters:
+        inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+        for piece in pieces:
+            while piece[0] < piece[1] and inside(piece[0]):
+                piece[0] += 1
+            while piece[0] < piece[1] and inside(piece[1]):
+                piece[1] -= 1
+        pieces = [p for p in pieces if p[0] < p[1]]
+    ends = [0, *(high for _, high in pieces)]
+    return b"".join(text[a:b] for a, b in zip(ends, [*(low for low, _ in pieces), len(text)], strict=True)), len(pieces)
+
+
+def remove_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text", length: int = 400, characters: bool = False) -> DataFrame:
     """Return (``row_id``, ``n_bytes``, ``kept``, ``n_spans``) for every row.
 
     ``kept`` is the UTF-8 text, as bytes, without each byte covered by a string
     of ``length`` bytes that also starts anywhere else, in the same document
-    or another; ``n_spans`` counts the separate pieces removed.  A null text
+    or another; ``n_spans`` counts the separate pieces removed.  A repeat may
+    begin or end inside a character; with ``characters``, such a character
+    stays, so that ``kept`` is valid text.  A null text
     is empty, texts shorter than ``length`` stay whole, and an empty table
     gives an empty result.  A row without ``row_id`` stays whole.  ``length``
     must be a multiple of four and ``row_id`` a unique integer.
@@ -267,7 +281,7 @@ def remove_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
             kept, n = [], []
             texts = batch.column("text")
             for value, removed in zip(texts, batch.column("spans"), strict=True):
-                rest = cut_spans(value.as_py(), removed.as_py()) if removed.is_valid else (value.as_py(), 0)
+                rest = cut_spans(value.as_py(), removed.as_py(), characters) if removed.is_valid else (value.as_py(), 0)
                 kept.append(rest[0])
                 n.append(rest[1])
             sizes = pc.binary_length(texts).cast(pa.int64())

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
-from dairycast.llm import queries
+from dairycast.llm import queries, repeats
 
 from .rows import documents, odd_texts, prose
 
@@ -24,6 +24,15 @@ def test_stages_keep_clean_documents(spark):
     assert 25 in kept and 28 not in kept
 
 
+def test_repeats_that_end_inside_a_character(spark):
+    passage, rests = prose(7, 120), ["ж" + prose(8, 20), "д" + prose(9, 20)]
+    heads = [prose(10, 20) + "ö", prose(11, 20) + "ж"]
+    texts = [passage + r for r in rests] + [h + "¶" + prose(12, 120) for h in heads]
+    docs = corpus_pipeline.drop_repeated_passages(spark, documents(spark, texts), "")
+    assert [r.text for r in docs.orderBy("doc_id").collect()] == rests + heads
+    assert repeats.cut_spans("aéb".encode(), [{"low": 2, "high": 4}], characters=True) == ("aé".encode(), 1)
+
+
 def test_run_packs_what_is_left(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     assert packed.count() > 20
