@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dairycast.llm import language, packing, repeats, simhash
-from dairycast.llm.common import written
+from dairycast.llm.common import join_small, written
 from dairycast.llm.queries import VOCABULARY, with_mixture
 from dairycast.sources.tables import load
 
@@ -27,8 +27,29 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return found.withColumn("lang", F.coalesce("lang", "found")).select(COLUMNS)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give every text an id of its own, so that the stages can tell documents apart.
+
+    Of rows with the same id and text one stays.  Where texts share an id, the
+    one with the smallest hash keeps it; the others, and texts without an id,
+    get their hash as id.
+    """
+    digest = F.xxhash64("text")
+    shared = written(
+        docs.groupBy("doc_id").agg(F.min(digest).alias("_first"), F.count("*").alias("_n")).where("_n > 1 or doc_id is null").drop("_n"), "shared-ids"
+    )
+    if shared.isEmpty():
+        return docs
+    marked = join_small(docs, shared, ["doc_id"]).withColumn("_unclear", F.col("doc_id").isNull() | F.col("_first").isNotNull())
+    own = F.when(digest == F.col("_first"), F.col("doc_id")).otherwise(digest.bitwiseAND(F.lit((1 << 63) - 1)))
+    others = [c for c in COLUMNS if c != "doc_id"]
+    cleared = marked.where("_unclear").groupBy(own.alias("doc_id")).agg(F.max(F.struct(*others)).alias("_row")).select("doc_id", "_row.*")
+    return marked.where("not _unclear").select(COLUMNS).union(cleared.select(COLUMNS))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, repeated rows included."""
+    docs = with_own_ids(docs)
     groups = simhash.near_duplicates(docs)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
 

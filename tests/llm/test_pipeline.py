@@ -33,6 +33,21 @@ def test_repeats_that_end_inside_a_character(spark):
     assert repeats.cut_spans("aéb".encode(), [{"low": 2, "high": 4}], characters=True) == ("aé".encode(), 1)
 
 
+def test_repeated_rows_and_missing_ids(spark, sf_small):
+    long, short = [prose(30 + i, 120) for i in range(4)], [prose(40 + i, 20) for i in range(2)]
+    rows = [(5, long[0]), (5, long[0]), (6, short[0]), (6, short[0]), (7, long[1]), (7, long[2]), (None, long[3]), (None, short[1]), (None, short[1])]
+    docs = spark.createDataFrame([(n, t, "en", "s", len(t)) for n, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf_small).cache()
+        if name == "repeated-passage removal":
+            kept = docs.collect()
+            assert sorted(r.text for r in kept) == sorted(long + short)
+            ids = {r.text: r.doc_id for r in kept}
+            assert len(set(ids.values())) == 6 and None not in ids.values()
+            assert (ids[long[0]], ids[short[0]]) == (5, 6) and 7 in (ids[long[1]], ids[long[2]])
+    assert docs.groupBy("doc_id", "piece").count().where("count > 1").count() == 0 < docs.count()
+
+
 def test_run_packs_what_is_left(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     assert packed.count() > 20
