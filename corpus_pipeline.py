@@ -21,8 +21,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no language, those without a letter, and name the language where it is missing."""
+    """Drop documents in no language, those without a letter, and name the language where it is missing.
+
+    If no document names its language there is nothing to learn from, and it stays null.
+    """
     languages = language.learn(docs, "text", "lang")
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
     found = docs.withColumn("found", language.predict(F.col("text"), languages)["lang"]).where(F.col("found") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "found")).select(COLUMNS)
 

@@ -33,6 +33,12 @@ def test_repeats_that_end_inside_a_character(spark):
     assert repeats.cut_spans("aéb".encode(), [{"low": 2, "high": 4}], characters=True) == ("aé".encode(), 1)
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = documents(spark, ["One two", "12 ?", None, "日本語"], lang=lambda i: None)
+    kept = corpus_pipeline.identify_language(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.text, r.lang) for r in kept] == [("One two", None), ("日本語", None)]
+
+
 def test_repeated_rows_and_missing_ids(spark, sf_small):
     long, short = [prose(30 + i, 120) for i in range(4)], [prose(40 + i, 20) for i in range(2)]
     rows = [(5, long[0]), (5, long[0]), (6, short[0]), (6, short[0]), (7, long[1]), (7, long[2]), (None, long[3]), (None, short[1]), (None, short[1])]
