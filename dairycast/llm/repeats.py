@@ -6,7 +6,8 @@ are equal.
 
 1. Every start of a ``length``-byte string gets a key from the string's own
    content: the smallest hash of its wide symbols.  Neighbouring starts with
-   one key form a context.  Keys met once cannot belong to a repeat.
+   one key form a context.  A key met once cannot belong to a repeat, unless
+   a low hash occurs twice in the context, which may then repeat within itself.
 2. The distinct contexts of the other keys are gathered by key.  Shards of them
    are indexed by their Burrows-Wheeler transforms, and the transforms are
    merged by refining their interleaving symbol by symbol.  The blocks that
@@ -64,7 +65,7 @@ def window_minima(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def contexts(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Contexts of the texts: text number, first start, number of starts, key, hash of all bytes covered."""
+    """Contexts of the texts: text number, first start, number of starts, key, hash of all bytes covered, whether a hash as low as a key occurs twice."""
     width = length // DEPTH
     reach = length - width + 1
     sizes = np.array([len(t) for t in texts])
@@ -87,7 +88,14 @@ def contexts(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     whole = n.astype(np.uint64)
     for i in range(2 * DEPTH):
         whole = whole * np.uint64(BASE) + hashes[np.minimum(start + i * width, last)]
-    return doc[begins], start - first[begins], n, keys[begins], whole
+    low = np.flatnonzero(hashes <= keys.max(initial=0))
+    low = low[np.argsort(hashes[low], kind="stable")]
+    same = hashes[low[1:]] == hashes[low[:-1]]
+    one, following = low[:-1][same], low[1:][same]
+    order = np.argsort(one)
+    nearest = np.append(np.minimum.accumulate(following[order][::-1])[::-1], len(hashes))
+    again = nearest[np.searchsorted(one[order], start)] <= last
+    return doc[begins], start - first[begins], n, keys[begins], whole, again
 
 
 def all_contexts(docs: DataFrame, length: int) -> DataFrame:
@@ -95,11 +103,11 @@ def all_contexts(docs: DataFrame, length: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            doc, start, n, key, whole = contexts(texts, length)
+            doc, start, n, key, whole, again = contexts(texts, length)
             return pa.RecordBatch.from_arrays([
                 pa.array(np.array(ids, np.int64)[doc]), pa.array(start.astype(np.int64)), pa.array(n.astype(np.int32)),
-                pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)),
-            ], ["id", "start", "n", "key", "whole"])
+                pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(again),
+            ], ["id", "start", "n", "key", "whole", "again"])
 
         ids, texts, held = [], [], 0
         for batch in batches:
@@ -114,7 +122,7 @@ def all_contexts(docs: DataFrame, length: int) -> DataFrame:
             yield flush()
 
     long = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
-    return long.mapInArrow(find, "id long, start long, n int, key long, whole long")
+    return long.mapInArrow(find, "id long, start long, n int, key long, whole long, again boolean")
 
 
 class Shard:
@@ -260,8 +268,8 @@ def remove_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(row_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     found = written(all_contexts(rows, length), "contexts")
-    often = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = written(found.join(often, "key", "left_semi"), "shared-contexts")
+    often = found.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("key")
+    found = written(found.drop("again").join(often, "key", "left_semi"), "shared-contexts")
     distinct = found.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("at"))
     wanted = distinct.groupBy("at.id").agg(F.collect_list(F.struct("at.start", "at.n", "key", "whole", "copies")).alias("wanted"))
     gathered_contexts = (

@@ -239,6 +239,13 @@ def test_repeated_passages(spark, length):
         assert (bytes(r.kept), r.n_spans, r.n_bytes) == (kept, spans, len((texts[i] or "").encode())), i
 
 
+def test_passages_that_repeat_within_themselves(spark):
+    texts = ["a" * 450, prose(1, 60)[:149].ljust(150) * 4, prose(5, 200), prose(6, 80) + "-" * 401 + prose(8, 80), "b" * 400]
+    found = repeats.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), r.n_spans) for r in found] == list(removed_bytes([t.encode() for t in texts], 400))
+    assert [r.n_bytes - len(r.kept) for r in found] == [450, 600, 0, 401, 0]
+
+
 def test_fingerprints_of_edits(spark):
     texts = odd_texts() + [prose(50 + i, 150) for i in range(40)]
     found = {r.doc_id: r for r in fingerprints.fingerprint_edits(documents(spark, texts)).withColumns({
