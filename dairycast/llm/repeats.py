@@ -7,11 +7,13 @@ are equal.
 1. Every start of a ``length``-byte string gets a key from the string's own
    content: the smallest hash of its wide symbols.  Neighbouring starts with
    one key form a context.  A key met once cannot belong to a repeat, unless
-   a low hash occurs twice in the context, which may then repeat within itself.
+   a string occurs twice within its context.
 2. The distinct contexts of the other keys are gathered by key.  Shards of them
    are indexed by their Burrows-Wheeler transforms, and the transforms are
    merged by refining their interleaving symbol by symbol.  The blocks that
    are still together after four rounds are the repeated intervals.
+   A key with more context than one merge should hold is shared out by the
+   hashes of the whole strings instead, which are counted in parts.
 3. The marked starts go back to every occurrence of the context, and each
    document drops the bytes that they cover.
 """
@@ -27,11 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dairycast.llm.buckets import whole_keys
-from dairycast.llm.common import written
+from dairycast.llm.common import join_small, written
 
 #: Symbols that make up a repeated string.
 DEPTH = 4
-#: Text hashed at once, and context bytes indexed at once and in one shard.
+#: Text hashed at once, and context bytes indexed at once (of one key, too) and in one shard.
 HASH_BYTES, MERGE_BYTES, SHARD_BYTES = 1 << 17, 1 << 20, 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
@@ -65,7 +67,7 @@ def window_minima(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def contexts(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Contexts of the texts: text number, first start, number of starts, key, hash of all bytes covered, whether a hash as low as a key occurs twice."""
+    """Contexts of the texts: text number, first start, number of starts, key, hash of all bytes covered, whether a string repeats in it."""
     width = length // DEPTH
     reach = length - width + 1
     sizes = np.array([len(t) for t in texts])
@@ -95,6 +97,12 @@ def contexts(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     order = np.argsort(one)
     nearest = np.append(np.minimum.accumulate(following[order][::-1])[::-1], len(hashes))
     again = nearest[np.searchsorted(one[order], start)] <= last
+    for i in np.flatnonzero(again):
+        symbols = (hashes[at : at + n[i]] for at in range(start[i], start[i] + length - width + 1, width))
+        strings = np.zeros(n[i], np.uint64)
+        for symbol in symbols:
+            strings = strings * np.uint64(BASE) + symbol
+        again[i] = len(np.unique(strings)) < n[i]
     return doc[begins], start - first[begins], n, keys[begins], whole, again
 
 
@@ -231,6 +239,41 @@ def mark_table(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         ], ["key", "whole", "low", "high"])
 
 
+def with_bytes(distinct: DataFrame, rows: DataFrame, length: int) -> DataFrame:
+    """Distinct contexts with their bytes, read from the text that each was found in."""
+    wanted = distinct.groupBy("at.id").agg(F.collect_list(F.struct("at.start", "at.n", "key", "whole", "copies")).alias("wanted"))
+    return (
+        rows.join(wanted, "id").select("text", F.inline("wanted"))
+        .select("key", "whole", "copies", "n", F.expr(f"substring(text, int(start) + 1, n + {length - 1})").alias("context"))
+        .where(F.octet_length("context") == F.col("n") + length - 1)
+    )
+
+
+def string_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """One row for each start in the contexts, with the hash of its ``length`` bytes."""
+    for batch in batches:
+        for part in (batch.slice(at, HASH_BYTES // length) for at in range(0, batch.num_rows, HASH_BYTES // length)):
+            n = part.column("n").to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(n)), n)
+            inner = np.arange(len(row)) - (np.cumsum(n) - n)[row]
+            hashes = gram_hashes(np.frombuffer(b"".join(part.column("context").to_pylist()), np.uint8), length)
+            yield pa.RecordBatch.from_arrays([
+                *(part.column(c).take(pa.array(row)) for c in ("key", "whole", "copies")),
+                pa.array(inner), pa.array(hashes[np.arange(len(row)) + row * (length - 1)].view(np.int64)),
+            ], ["key", "whole", "copies", "inner", "string"])
+
+
+def mark_large(found: DataFrame, length: int) -> DataFrame:
+    """Runs [low, high) of repeated starts in contexts whose keys are too large for one task."""
+    starts = written(found.mapInArrow(lambda b: string_hashes(b, length), "key long, whole long, copies long, inner long, string long"), "starts")
+    repeated = written(starts.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"), "repeated-strings")
+    at = F.sort_array(F.collect_list("inner")).alias("at")
+    marked = join_small(starts, repeated, ["string"], "left_semi").groupBy("key", "whole").agg(at)
+    low = F.filter("at", lambda x, i: (i == 0) | (F.get("at", i - 1) != x - 1))
+    high = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) != x + 1))
+    return marked.select("key", "whole", F.inline(F.zip_with(low, high, lambda a, b: F.struct(a.alias("low"), (b + 1).alias("high")))))
+
+
 def cut_spans(text: bytes, spans: list[dict], characters: bool = False) -> tuple[bytes, int]:
     """The text without the spans, which may overlap, and the number of separate pieces taken out.
 
@@ -270,16 +313,13 @@ def remove_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     found = written(all_contexts(rows, length), "contexts")
     often = found.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("key")
     found = written(found.drop("again").join(often, "key", "left_semi"), "shared-contexts")
-    distinct = found.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("at"))
-    wanted = distinct.groupBy("at.id").agg(F.collect_list(F.struct("at.start", "at.n", "key", "whole", "copies")).alias("wanted"))
-    gathered_contexts = (
-        rows.join(wanted, "id").select("text", F.inline("wanted"))
-        .select("key", "whole", "copies", "n", F.expr(f"substring(text, int(start) + 1, n + {length - 1})").alias("context"))
-        .where(F.octet_length("context") == F.col("n") + length - 1)
-        .repartition("key")
-        .sortWithinPartitions("key")
-    )
-    marks = gathered_contexts.mapInArrow(lambda b: mark_repeats(b, length), "key long, whole long, low long, high long")
+    distinct = written(found.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("at")), "distinct-contexts")
+    sizes = distinct.groupBy("key").agg(F.sum(F.col("at.n") + length - 1).alias("size"))
+    large = written(sizes.where(F.col("size") > MERGE_BYTES).select("key"), "large-keys")
+    few = with_bytes(join_small(distinct, large, ["key"], "left_anti"), rows, length).repartition("key").sortWithinPartitions("key")
+    marks = few.mapInArrow(lambda b: mark_repeats(b, length), "key long, whole long, low long, high long")
+    if not large.isEmpty():
+        marks = marks.union(mark_large(with_bytes(join_small(distinct, large, ["key"], "left_semi"), rows, length), length))
     spans = found.join(marks, ["key", "whole"]).groupBy("id").agg(
         F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + length - 1).alias("high"))).alias("spans")
     )

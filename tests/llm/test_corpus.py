@@ -246,6 +246,26 @@ def test_passages_that_repeat_within_themselves(spark):
     assert [r.n_bytes - len(r.kept) for r in found] == [450, 600, 0, 401, 0]
 
 
+def test_common_footer_is_shared_out(spark, monkeypatch):
+    footer, most, merge = prose(9, 100)[:390], 1 << 15, repeats.mark_repeats
+
+    def bounded(batches, length):
+        held = list(batches)
+        sizes = Counter()
+        for batch in held:
+            for key, context in zip(batch["key"].to_pylist(), batch["context"].to_pylist(), strict=True):
+                sizes[key] += len(context)
+        assert max(sizes.values(), default=0) <= most
+        return merge(iter(held), length)
+
+    monkeypatch.setattr(repeats, "MERGE_BYTES", most)
+    monkeypatch.setattr(repeats, "mark_repeats", bounded)
+    texts = [prose(100 + i, 60) + footer + prose(300 + i, 3) for i in range(150)]
+    texts += [prose(500 + i, 20) + texts[i][-500:] + prose(600 + i, 50) for i in range(20)] + [texts[0], "a" * 450]
+    found = repeats.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), r.n_spans) for r in found] == list(removed_bytes([t.encode() for t in texts], 400))
+
+
 def test_fingerprints_of_edits(spark):
     texts = odd_texts() + [prose(50 + i, 150) for i in range(40)]
     found = {r.doc_id: r for r in fingerprints.fingerprint_edits(documents(spark, texts)).withColumns({
