@@ -11,15 +11,18 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dairycast.llm.common import small_table
+from dairycast.llm.common import small_table, written
 
 #: Hashed word starts that describe a text's topic.
 FEATURES = 256
-#: Documents that the topics are fitted on, at most.
+#: Documents that the first centres of the topics come from, at most.
 TOPIC_SAMPLE = 4000
+#: Times that all documents are dealt to the centres, at most.
+TOPIC_ROUNDS = 20
 
 
 def _features(texts: pd.Series) -> np.ndarray:
@@ -35,7 +38,12 @@ def _features(texts: pd.Series) -> np.ndarray:
 
 
 def fit_topics(docs: DataFrame, row_id: str, text: str, topics: int, sample: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Centres of ``topics`` groups of like texts, from the ``sample`` documents with the smallest id hashes."""
+    """Centres of ``topics`` groups of like texts, from all documents.
+
+    The ``sample`` documents with the smallest id hashes give the first centres.
+    Each round then sums the documents nearest to every centre in Spark, in
+    whole numbers, so that the order of the sums doesn't matter.
+    """
     few = docs.where(F.col(text).isNotNull()).select(row_id, text).orderBy(F.xxhash64(row_id), row_id).limit(sample)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,9 +59,42 @@ def fit_topics(docs: DataFrame, row_id: str, text: str, topics: int, sample: int
         nearest = (x @ centres.T).argmax(axis=1)
         sums = np.stack([x[nearest == i].sum(axis=0) if (nearest == i).any() else c for i, c in enumerate(centres)])
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = np.rint(_features(batch.column(0).to_pandas()) * 65535).astype(np.uint16)
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in whole], pa.binary())], ["x"])
+
+    vectors = written(docs.where(F.col(text).isNotNull()).select(text).mapInArrow(pack, "x binary"), "topic-vectors")
+    before = None
+    for _ in range(TOPIC_ROUNDS):
+        sums = _nearest_sums(vectors, centres)
+        if before is not None and (sums == before).all():
+            break
+        before = sums
+        size = np.linalg.norm(sums.astype(np.float64), axis=1)[:, None]
+        centres = np.where(size > 0, sums / np.maximum(size, 1), centres).astype(np.float32)
     return centres
 
 
+def _nearest_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Sum of the vectors that are nearest to each centre; the driver gets as many numbers as the centres have."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            x = np.frombuffer(b"".join(batch.column("x").to_pylist()), np.uint16).reshape(-1, FEATURES)
+            nearest = (x.astype(np.float32) @ centres.T).argmax(axis=1)
+            for i in range(len(centres)):
+                total[i] += x[nearest == i].sum(axis=0, dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "value"])
+
+    sums = np.zeros(centres.size, np.int64)
+    for r in vectors.mapInArrow(add, "place long, value long").groupBy("place").agg(F.sum("value").alias("value")).collect():
+        sums[r["place"]] = r["value"]
+    return sums.reshape(centres.shape)
+
+
 def topic(text: Column, centres: np.ndarray) -> Column:
     """Number of the nearest topic; texts without words, null ones too, have topic -1."""
 

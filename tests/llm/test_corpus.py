@@ -9,6 +9,7 @@ from base64 import b32encode
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
@@ -337,3 +338,12 @@ def test_topics_of_odd_texts(spark):
     found = [r.t for r in docs.orderBy("doc_id").select(mixing.topic(F.col("text"), centres).alias("t")).collect()]
     assert found[:3] == [-1, -1, -1] and max(found) < 3
     assert mixing.fit_topics(spark.createDataFrame([], SCHEMA), "doc_id", "text", 3).shape[0] == 1
+
+
+def test_topics_come_from_all_documents(spark):
+    texts = [prose(i, 80) for i in range(60)]
+    centres = mixing.fit_topics(documents(spark, texts), "doc_id", "text", 3, sample=6)
+    x = mixing._features(pd.Series(texts))
+    nearest = (x @ centres.T).argmax(axis=1)
+    sums = np.stack([x[nearest == i].sum(axis=0) for i in range(3)])
+    assert np.allclose(centres, sums / np.linalg.norm(sums, axis=1)[:, None], atol=1e-3)
