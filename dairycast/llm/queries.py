@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dairycast.llm import embeddings, fingerprints, language, licenses, mixing, packing, repeats, sharding, simhash, warc
+from dairycast.llm import benchmarks, embeddings, fingerprints, language, licenses, mixing, packing, repeats, sharding, simhash, warc
 from dairycast.session import fresh_work_path
 from dairycast.sources.tables import load
 
@@ -107,3 +107,13 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return embeddings.near_duplicates(load(spark, base_dir, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that stand in a ten-word phrase of a benchmark item, and the items found."""
+    index = benchmarks.build_index(load(spark, base_dir, "documents"))
+    found = benchmarks.contamination(index, benchmarks.find_passages(index, load(spark, base_dir, "benchmark")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
