@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -16,31 +17,59 @@ from tokenizers import Tokenizer
 
 from dairycast.llm.common import ranked, written
 
-#: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+#: Memory that a worker spends on words and their tokens before it starts afresh, and on each one besides its characters.
+REMEMBERED_BYTES, ENTRY_BYTES = 160 << 20, 200
+#: Characters of the longest word that is remembered.
+LONGEST_WORD = 64
+#: Marks that end a word without belonging to it.
+CLOSING = (".", ",", ";", ":", "!", "?")
 
 
 class WordTokenizer:
     """Tokenizes texts by remembering the tokens of each space-separated word.
 
-    The tokenizer must never join text across a space or line end, which holds
-    for vocabularies that drop white space.
+    The tokenizer must never join text across a space or line end, nor a letter
+    or digit with a closing mark behind it, which holds for vocabularies that
+    drop white space and part words from punctuation.  Where it keeps words of
+    ASCII letters whole, but for their case, these go straight to its model.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.held = 0
+        self.direct = self.tokenizer.encode("Plain wORds", add_special_tokens=False).ids == [t.id for w in ("plain", "words") for t in self.tokenizer.model.tokenize(w)]
+
+    def look_up(self, words: set[str]) -> None:
+        """Tokenize words that aren't known, each without its closing mark where that makes it a known one."""
+        ends = {w: w[:-1] for w in words if w.endswith(CLOSING) and w[-2:-1].isalnum()}
+        stems = [w for w in {*(ends.get(w, w) for w in words), *(w[-1] for w in ends)} if w not in self.known]
+        plain = {w for w in stems if w.isascii() and w.isalpha()} if self.direct else set()
+        for word in plain:
+            self.remember(word, array("I", [t.id for t in self.tokenizer.model.tokenize(word.lower())]).tobytes())
+        others = [w for w in stems if w not in plain]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.remember(word, array("I", found.ids).tobytes())
+        for word, stem in ends.items():
+            self.remember(word, self.known[stem] + self.known[word[-1]])
+
+    def remember(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += ENTRY_BYTES + 4 * len(word) + len(ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
-        if new := [w for w in set(words) if w not in self.known]:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return b"".join(map(self.known.__getitem__, words))
+        if new := set(words).difference(self.known):
+            if self.held > REMEMBERED_BYTES:
+                self.known, self.held, new = {}, 0, set(words)
+            self.look_up(new)
+        ids = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                for known in {word, word[:-1]} & self.known.keys():
+                    self.held -= ENTRY_BYTES + 4 * len(known) + len(self.known.pop(known))
+        return ids
 
 
 @lru_cache(1)

@@ -133,6 +133,18 @@ def test_archives_round_trip(spark, least):
     assert only.count() == sum(r.record_type == "revisit" for r in found.values())
 
 
+def test_remembered_words_give_the_tokenizers_ids(vocabulary, monkeypatch):
+    texts = [t or "" for t in odd_texts()] + ["A.B. c..d!? É. ½, 3.5; don't. ... ., It's THE the The. '?", "日本語テキスト。" * 3000 + ".", "a1b2" * 9000 + ". x", "xy" * 200 + " " + "xy" * 200 + "."]
+    plain = Tokenizer.from_file(vocabulary)
+    for most in (packing.REMEMBERED_BYTES, 5000):
+        monkeypatch.setattr(packing, "REMEMBERED_BYTES", most)
+        words = packing.WordTokenizer(vocabulary)
+        for text in texts * 2:
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+            assert words.held == sum(packing.ENTRY_BYTES + 4 * len(w) + len(ids) for w, ids in words.known.items())
+            assert max(map(len, words.known)) <= packing.LONGEST_WORD
+
+
 def test_packing(spark, vocabulary):
     texts = odd_texts() + ["Don't <|endoftext|>  stop now é"]
     capacity = 128
