@@ -140,15 +140,15 @@ class Shard:
     which are too short for a symbol and count as empty.
     """
 
-    def __init__(self, symbols: np.ndarray, before: np.ndarray, after: np.ndarray, rounds: int):
+    def __init__(self, symbols: np.ndarray, before: np.ndarray, after: np.ndarray, depth: int):
         empty = symbols == 0
-        rank = np.zeros(len(symbols), np.int64)
-        for _ in range(rounds):
-            pair = (symbols << 32) | rank[after]
-            pair[empty] = 0
-            order = np.sort((np.unique(pair, return_inverse=True)[1] << 32) | np.arange(len(pair)))
-            rank = np.zeros(len(symbols), np.int64)
-            rank[order & 0xFFFFFFFF] = order >> 32
+        after = np.where(empty, np.argmax(empty), after)
+        rank = symbols
+        # Ranks by one symbol give those by two, these by four, and so on.
+        for _ in range((depth - 1).bit_length()):
+            rank = np.unique((rank << 32) | rank[after], return_inverse=True)[1]
+            after = after[after]
+        order = np.sort((rank << 32) | np.arange(len(rank)))
         #: Suffixes in sorted order.
         self.order = order & 0xFFFFFFFF
         #: The symbol before each suffix in that order; 0 if it has none.
@@ -204,7 +204,7 @@ def repeated_starts(data: np.ndarray, sizes: np.ndarray, starts: np.ndarray, cop
         at = np.arange(b - a)
         before = np.where(inner[a:b] >= width, at - width, -1)
         after = np.where(real[a:b], at + width, 0)
-        shards.append(Shard(symbols[a:b], before, after, int(sizes.max()) // width + 1))
+        shards.append(Shard(symbols[a:b], before, after, int(sizes.max()) // width))
     block = np.empty(len(context), np.int64)
     block[np.concatenate([a + s.order for a, s in zip(bounds, shards)])] = merge(shards, DEPTH)
     counts = inner < starts[context]
