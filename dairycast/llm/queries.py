@@ -88,7 +88,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document once passages of 400 bytes that occur elsewhere are taken out."""
     return repeats.remove_repeats(load(spark, base_dir, "documents")).select(
-        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -33,6 +33,17 @@ def test_repeats_that_end_inside_a_character(spark):
     assert repeats.cut_spans("aéb".encode(), [{"low": 2, "high": 4}], characters=True) == ("aé".encode(), 1)
 
 
+def test_passages_of_fifty_words_go(spark):
+    passages = [prose(60 + i, 51 + i) for i in range(6)]
+    own = [prose(70 + i, 40) for i in range(12)]
+    texts = [f"{own[i]} {passages[i % 6]} {prose(90 + i, 30)}" for i in range(12)]
+    kept = corpus_pipeline.drop_repeated_passages(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    for i, row in enumerate(kept):
+        words = row.text.split()
+        # The spaces around the passage repeat too, so the words beside it meet.
+        assert len(words) == 69 and words[:39] == own[i].split()[:39] and words[-29:] == prose(90 + i, 30).split()[-29:]
+
+
 def test_unlabelled_documents_stay(spark):
     docs = documents(spark, ["One two", "12 ?", None, "日本語"], lang=lambda i: None)
     kept = corpus_pipeline.identify_language(spark, docs, "").orderBy("doc_id").collect()
@@ -64,7 +75,7 @@ def test_run_packs_what_is_left(spark, sf_small):
     (queries.document_languages, "doc_id", ["doc_id", "held_out", "lang_pred", "score"]),
     (queries.archived_pages, "page_id", ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]),
     (queries.document_shards, "doc_id", ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]),
-    (queries.repeated_passages, "doc_id", ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]),
+    (queries.repeated_passages, "doc_id", ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]),
     (queries.mixed_documents, "doc_id", ["doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "sampled"]),
 ])
 def test_one_row_per_input_row(spark, odd_dir, table, key, columns):
