@@ -19,6 +19,9 @@ from dairycast.sources.tables import load
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+#: Bytes from which a repeated passage is taken out, some forty words.
+PASSAGE_BYTES = 240
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in no language, those without a letter, and name the language where it is missing.
@@ -61,7 +64,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take out passages that occur elsewhere; documents of which nothing is left go."""
-    kept = repeats.remove_repeats(docs, characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
+    kept = repeats.remove_repeats(docs, length=PASSAGE_BYTES, characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
     rest = docs.drop("text", "n_chars").join(kept, "doc_id").where("text <> ''")
     return rest.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
