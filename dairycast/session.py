@@ -37,11 +37,43 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "dairycast", *parts])
 
 
-def file_stamp(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and times of the files at a path of any Hadoop scheme; changes whenever its content does."""
+def _at(spark: SparkSession, path: str):
+    """The cluster's file system of a path of any Hadoop scheme, and the path in it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
-    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found))
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of all files at or below a path; changes whenever its content does."""
+    fs, p = _at(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    fs, p = _at(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one."""
+    fs, p = _at(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _at(spark, path)
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
 
 
 def fresh_work_path(spark: SparkSession, name: str) -> str:
@@ -49,9 +81,7 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the cluster's file system (any Hadoop scheme)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    """Whether a path exists, through the cluster's file system."""
+    fs, p = _at(spark, path)
+    return bool(fs.exists(p))

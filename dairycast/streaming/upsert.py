@@ -1,10 +1,8 @@
-"""Merge newly received files into a stored monthly panel, by key, without a rebuild.
+"""Merge newly received files into a stored monthly panel, without a rebuild.
 
-The store keeps, per committed version, the panel and the list of files
-merged into it.  A run takes the lines of files not yet merged, sums them
-per (customer, item, month), adds the sums to existing keys and inserts new
-keys, then commits the next version with the extended file list.  A file
-already merged is skipped, so rerunning a run changes nothing.
+A run takes the lines of files not yet merged, adds their monthly sums to the
+months they touch, and records the files with the version that it publishes.
+A file already merged is skipped, so rerunning a run changes nothing.
 """
 
 from __future__ import annotations
@@ -12,44 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dairycast.config import SERIES_KEYS
 from dairycast.operators import cleaning, panel
+from dairycast.session import path_exists
 from dairycast.sources.sales_files import as_raw_sales
 from dairycast.streaming import store
-from dairycast.streaming.panel_stream import PANEL_SCHEMA, with_calendar
 
-MERGED_SCHEMA = "batch_id bigint"
+FILES_SCHEMA = "batch_id bigint, version int"
 
 
-def read_store(spark: SparkSession, root: str) -> tuple[int | None, DataFrame, DataFrame]:
-    v = store.latest_version(spark, root, "merged")
-    if v is None:
-        return None, spark.createDataFrame([], PANEL_SCHEMA), spark.createDataFrame([], MERGED_SCHEMA)
-    panel_df = spark.read.schema(PANEL_SCHEMA).parquet(store.version_path(root, v, "panel"))
-    merged = spark.read.schema(MERGED_SCHEMA).parquet(store.version_path(root, v, "merged"))
-    return v, panel_df, merged
+def merged_files(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the files that published versions have merged."""
+    if not path_exists(spark, f"{root}/files"):
+        return spark.createDataFrame([], "batch_id bigint")
+    last = store.last_published(spark, root)[0]
+    return spark.read.schema(FILES_SCHEMA).parquet(f"{root}/files").where(F.col("version") <= last).select("batch_id")
 
 
 def upsert_monthly_panel(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:
     """Merge the lines of not-yet-merged files of ``sales`` into the panel stored at ``root``.
 
-    Returns the stored panel after the run.
+    Returns the stored panel after the run.  Lines without a ``batch_id`` are
+    refused before anything is written: no record could keep a later run from
+    counting them again.
     """
-    version, current, merged = read_store(spark, root)
-    raw = as_raw_sales(sales)
-    new_lines = raw.join(merged, "batch_id", "left_anti")
-    new_files = new_lines.select("batch_id").distinct()
-    if new_files.isEmpty():
-        return current
-    sums = panel.monthly_demand(cleaning.clean_sales(new_lines)).select(*SERIES_KEYS, "ds", F.col("y").alias("_add"))
-    keys = [*SERIES_KEYS, "ds"]
-    joined = current.select(*keys, "y").join(sums, keys, "full_outer")
-    updated = joined.select(*keys, (F.coalesce("y", F.lit(0.0)) + F.coalesce("_add", F.lit(0.0))).alias("y"))
-    nxt = (version or 0) + 1
-    store.write_version(with_calendar(updated), root, nxt, "panel")
-    store.write_version(merged.unionByName(new_files), root, nxt, "merged")
-    return spark.read.schema(PANEL_SCHEMA).parquet(store.version_path(root, nxt, "panel"))
-
-
-def read_stored_panel(spark: SparkSession, root: str) -> DataFrame:
-    return read_store(spark, root)[1]
+    lines = as_raw_sales(sales).join(merged_files(spark, root), "batch_id", "left_anti")
+    files = lines.select("batch_id").distinct().persist()
+    if not files.where("batch_id is null").isEmpty():
+        raise ValueError("lines without a batch_id can't be merged once only; give each delivered file an id")
+    if not files.isEmpty():
+        version = store.last_published(spark, root)[0] + 1
+        files.write.mode("overwrite").parquet(f"{root}/files/version={version}")
+        store.add_sums(spark, root, version, panel.monthly_demand(cleaning.clean_sales(lines)))
+    files.unpersist()
+    return store.read_panel(spark, root)
