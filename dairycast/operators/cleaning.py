@@ -28,8 +28,8 @@ CLEAN_COLUMNS = (
 REJECT_REASONS = ("no_date", "no_item", "no_customer", "no_sales")
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
-    """Raw text columns next to their typed values and the rejection reason."""
+def typed_sales(raw: DataFrame, *others: str) -> DataFrame:
+    """Raw text columns next to their typed values and the rejection reason; ``others`` are kept as they are."""
     sale_date = parse_dayfirst_date("sale_date")
     item = present("item_code")
     customer = present("customer_code")
@@ -56,6 +56,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
         sales.alias("sales_qty"),
         stales.alias("stales_qty"),
         reason.alias("reason"),
+        *others,
     )
 
 

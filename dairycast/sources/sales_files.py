@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: Required headers of a sale file, and the column each one becomes.
 REQUIRED_HEADERS = {
@@ -27,6 +28,10 @@ REQUIRED_HEADERS = {
 OPTIONAL_HEADERS = {"Batch Id": "batch_id", "Line No": "line_no"}
 
 
+#: Column with the text of records that are too short or too long.
+BROKEN_RECORD = "broken_record"
+
+
 class MissingColumnsError(ValueError):
     """A sale file lacks required columns; the message names all of them."""
 
@@ -58,31 +63,44 @@ def to_raw_sales(df: DataFrame) -> DataFrame:
     ``batch_id`` and ``line_no`` are kept when present, else NULL.
     """
     df = require_columns(normalize_headers(df))
+    return df.select(*raw_sales_columns(df.columns))
+
+
+def raw_sales_columns(headers: Sequence[str]) -> list[Column]:
+    """The raw-sales columns of a table with normalised headers."""
     cols = []
     for header, name in OPTIONAL_HEADERS.items():
         typ = "bigint" if name == "batch_id" else "int"
-        if header in df.columns:
-            cols.append(F.col(f"`{header}`").cast(typ).alias(name))
-        else:
-            cols.append(F.lit(None).cast(typ).alias(name))
-    cols += [F.col(f"`{h}`").cast("string").alias(c) for h, c in REQUIRED_HEADERS.items()]
-    return df.select(*cols)
+        value = F.col(f"`{header}`").try_cast(typ) if header in headers else F.lit(None).cast(typ)
+        cols.append(value.alias(name))
+    return cols + [F.col(f"`{h}`").cast("string").alias(c) for h, c in REQUIRED_HEADERS.items()]
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed sale CSV files as text and match their headers.
+def read_sales_records(spark: SparkSession, path: str, multi_line: bool = False, drop_broken: bool = False) -> DataFrame:
+    """Raw sale lines of headed CSV files, with ``broken_record`` on those of another length than the header.
 
-    Every value stays a string (no inference), quotes follow RFC 4180, and no
-    token is turned into NULL by the reader: the cleaning rules decide.
+    Every value stays text (no inference), quotes follow RFC 4180, and the
+    cleaning rules, not the reader, decide what a value means.  A broken record
+    keeps its whole text there, and of its values only ``batch_id`` and
+    ``line_no`` should be trusted, as long as they come first.  Files of any size
+    are split over tasks, unless ``multi_line`` allows line breaks in values.
+    All files must share one header: another one fails instead of being misread.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-    return to_raw_sales(raw)
+    options = {"header": True, "escape": '"', "multiLine": multi_line}
+    header = spark.read.options(**options).csv(path).schema
+    require_columns(normalize_headers(spark.createDataFrame([], header)))
+    # Lengths can only be compared while no column is pruned.
+    options |= {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": BROKEN_RECORD}
+    options["mode"] = "DROPMALFORMED" if drop_broken else "PERMISSIVE"
+    schema = header if drop_broken else StructType([*header, StructField(BROKEN_RECORD, StringType())])
+    records = spark.read.options(**options).schema(schema).csv(path)
+    named = records.toDF(*[c if c == BROKEN_RECORD else normalize_header(c) for c in records.columns])
+    return named.select(*raw_sales_columns(named.columns), *[c for c in named.columns if c == BROKEN_RECORD])
+
+
+def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The whole records of :func:`read_sales_records`, without the broken ones."""
+    return read_sales_records(spark, path, multi_line, drop_broken=True)
 
 
 def check_sales_columns(df: DataFrame) -> DataFrame:

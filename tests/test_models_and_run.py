@@ -124,15 +124,15 @@ def test_report_shows_every_section(spark, scratch):
 
 
 def test_ingest_rerun_gives_the_same_tables(spark, scratch):
-    from dairycast.plans.ingest import ingest_sales
+    from dairycast.plans.ingest import ingest_sales, read_clean
 
     out = os.path.join(scratch, "ingest")
     sales = regime_sales(spark)
     first = sorted(map(tuple, ingest_sales(spark, sales, out).collect()))
-    clean_first = spark.read.parquet(os.path.join(out, "clean_sales")).count()
+    clean_first = read_clean(spark, out).count()
     second = sorted(map(tuple, ingest_sales(spark, sales, out).collect()))
     assert first == second
-    assert spark.read.parquet(os.path.join(out, "clean_sales")).count() == clean_first == sales.count()
+    assert read_clean(spark, out).count() == clean_first == sales.count()
     with pytest.raises(MissingColumnsError):
         ingest_sales(spark, sales.drop("customer_code"), os.path.join(scratch, "never"))
     assert not os.path.exists(os.path.join(scratch, "never"))
