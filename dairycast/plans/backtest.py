@@ -4,9 +4,9 @@
 model is fitted on the past-only frame rows of the ``window`` months before
 ``m`` and predicts every series' demand in ``m``.  Code shares and the length
 of a series' history are those known in ``m``, so later months never change an
-earlier month's figures.  Each row is repeated once per month that it trains or
-is scored in, which makes all retrains one grouped aggregation; the small
-per-month systems alone reach the driver.
+earlier month's figures.  The rows are read once, for sums of products per
+calendar month.  These add up to the sums of any window, so all models are
+solved from a few dozen rows.
 
 *Horizon.*  The whole twelve-month forecast is made again from a year ago, and
 its error is shown per month ahead.
@@ -14,6 +14,11 @@ its error is shown per month ahead.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,68 +31,95 @@ from dairycast.operators import forecast, ridge
 from dairycast.operators.panel import regime
 
 
-def asof_rows(frame: DataFrame, months: int = 6, window: int = 24) -> DataFrame:
-    """Frame rows by as-of month ``asof``: those that train its model, and those of the month itself to score.
+#: Features that depend on the window: shares of its rows.
+SHARES = {"customer_code_freq": "customer_rows", "item_code_freq": "item_rows"}
+
+
+@dataclass(frozen=True)
+class AsofRows:
+    """Frame rows, each once, with the training rows of its customer and item in every as-of month's window."""
+
+    rows: DataFrame
+    months: list[date]
+    window: int
+
+
+def shifted(month: date, by: int) -> date:
+    at = 12 * month.year + month.month - 1 + by
+    return date(at // 12, at % 12 + 1, 1)
 
-    ``trains`` tells them apart, ``train_rows`` counts the former, and the code
-    shares are taken over them.  ``known_months`` is how many months of the
-    series came before the row.  As-of months without a training row are left out.
+
+def asof_rows(frame: DataFrame, months: int = 6, window: int = 24) -> AsofRows:
+    """The frame rows that train or are scored in one of the last ``months`` months.
+
+    ``customer_rows`` and ``item_rows`` hold a count per as-of month, and
+    ``known_months`` is how many months of the series came before the row.
     """
-    latest = frame.agg(F.max("ds")).scalar()
-    first = month_offset(latest, 1 - months)
-    until = F.add_months("ds", window)
+    latest = frame.agg(F.max("ds")).first()[0]
+    asofs = [shifted(latest, by) for by in range(1 - months, 1)] if latest else []
+    trains = [(F.col("ds") >= F.lit(shifted(m, -window))) & (F.col("ds") < F.lit(m)) for m in asofs]
     # A series enters the frame with its 13th month.
     known = F.row_number().over(feature_tables.series_window()) + 11
-    asof = F.sequence(F.greatest("ds", first), F.least(until, latest), F.expr("INTERVAL 1 MONTH"))
-    rows = frame.withColumn("known_months", known).where(until >= first).withColumn("asof", F.explode(asof))
-    rows = rows.withColumn("trains", F.col("ds") < F.col("asof"))
-    items = rows.groupBy("asof", "item_code").agg(F.count_if("trains").alias("_item_rows"))
-    totals = items.groupBy("asof").agg(F.sum("_item_rows").alias("train_rows")).where("train_rows > 0")
-    customer_rows = F.count_if("trains").over(Window.partitionBy("customer_code", "asof"))
-    counted = rows.withColumn("_customer_rows", customer_rows).join(items, ["asof", "item_code"]).join(totals, "asof")
-    return counted.withColumns({
-        "customer_code_freq": F.col("_customer_rows") / F.col("train_rows"),
-        "item_code_freq": F.col("_item_rows") / F.col("train_rows"),
-    }).drop("_customer_rows", "_item_rows")
-
-
-def rolling_ridge(rows: DataFrame, alpha: float = 1.0, features=FEATURE_COLUMNS) -> DataFrame:
-    """Ridge coefficients per as-of month, fitted on its training rows of :func:`asof_rows`."""
-    d = len(features)
-    train = rows.where("trains")
-    shift = train.agg(*[F.avg(F.col(c).cast("double")) for c in features], F.avg("y")).first()
-    sx, sy = [v or 0.0 for v in shift[:d]], shift[d] or 0.0
-    cx = [F.col(c).cast("double") - F.lit(m) for c, m in zip(features, sx)]
-    cy = F.col("y") - F.lit(sy)
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    sums = ([F.count(F.lit(1)).alias("n"), F.sum(cy).alias("sy")]
-            + [F.sum(cx[i]).alias(f"sx{i}") for i in range(d)]
-            + [F.sum(cx[i] * cx[j]).alias(f"xx{i}_{j}") for i, j in pairs]
-            + [F.sum(cx[i] * cy).alias(f"xy{i}") for i in range(d)])
-    out = []
-    for g in train.groupBy("asof").agg(*sums).collect():
-        n = int(g["n"])
-        mx = np.array([g[f"sx{i}"] for i in range(d)]) / n
-        my = g["sy"] / n
-        gram = np.zeros((d, d))
-        for i, j in pairs:
-            gram[i, j] = gram[j, i] = g[f"xx{i}_{j}"] - n * mx[i] * mx[j]
-        xty = np.array([g[f"xy{i}"] for i in range(d)]) - n * mx * my
-        w = np.linalg.solve(gram + alpha * np.eye(d), xty)
-        b = (my + sy) - float(np.dot(w, mx + np.array(sx)))
-        out.append((g["asof"], float(b), [float(v) for v in w]))
-    return rows.sparkSession.createDataFrame(out, "asof date, intercept double, weights array<double>")
+    customer = Window.partitionBy("customer_code")
+    items = frame.groupBy("item_code").agg(F.array(*[F.count_if(t) for t in trains]).alias("item_rows"))
+    rows = frame.withColumns({"known_months": known, "customer_rows": F.array(*[F.count_if(t).over(customer) for t in trains])})
+    if asofs:
+        rows = rows.where(F.col("ds") >= F.lit(shifted(asofs[0], -window)))
+    return AsofRows(rows.join(items, "item_code"), asofs, window)
+
+
+def monthly_sums(known: AsofRows, features: Sequence[str], shift: Mapping[str, float]) -> list[dict[str, float]]:
+    """Per calendar month, sums of the features and ``y`` less ``shift``, and of their products.
+
+    Counts that depend on the as-of month have a sum for each, named by its place.
+    """
+    values = {c: F.col(c).cast("double") - F.lit(shift[c]) for c in [*features, "y"] if c not in SHARES}
+    products = {f"{a}*{b}": values[a] * values[b] for a, b in combinations_with_replacement(values, 2)}
+    for i in range(len(known.months)):
+        counts = {f"{c}@{i}": F.get(SHARES[c], F.lit(i)).cast("double") for c in features if c in SHARES}
+        products |= counts | {f"{a}*{b}": counts[a] * counts[b] for a, b in combinations_with_replacement(counts, 2)}
+        products |= {f"{a}*{b}": values[a] * counts[b] for a in values for b in counts}
+    sums = known.rows.groupBy("ds").agg(F.count(F.lit(1)), *[F.sum(v) for v in (values | products).values()])
+    return [dict(zip(["ds", "n", *values, *products], row, strict=True)) for row in sums.collect()]
+
+
+def rolling_ridge(known: AsofRows, alpha: float = 1.0, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Ridge coefficients per as-of month, and its place among them; months without a training row are left out."""
+    static = [c for c in [*features, "y"] if c not in SHARES]
+    means = known.rows.agg(*[F.avg(F.col(c).cast("double")) for c in static]).first()
+    shift = {c: m or 0.0 for c, m in zip(static, means)} | dict.fromkeys(SHARES, 0.0)
+    by_month = monthly_sums(known, features, shift) if known.months else []
+    fits = []
+    for i, month in enumerate(known.months):
+        inside = [m for m in by_month if shifted(month, -known.window) <= m["ds"] < month]
+        n = sum(m["n"] for m in inside)
+        if not n:
+            continue
+        # Counts become shares of the window's rows.
+        names = [f"{c}@{i}" if c in SHARES else c for c in [*features, "y"]]
+        scale = np.array([1 / n if c in SHARES else 1.0 for c in [*features, "y"]])
+        total = lambda key, other=None: sum(m[key] if key in m else m[other] for m in inside)
+        mean = np.array([total(c) for c in names]) * scale / n
+        products = np.array([[total(f"{a}*{b}", f"{b}*{a}") for b in names] for a in names]) * np.outer(scale, scale)
+        centred = products - n * np.outer(mean, mean)
+        weights = np.linalg.solve(centred[:-1, :-1] + alpha * np.eye(len(features)), centred[:-1, -1])
+        intercept = mean[-1] + shift["y"] - weights @ (mean[:-1] + [shift[c] for c in features])
+        fits.append((month, i, n, float(intercept), weights.tolist()))
+    return known.rows.sparkSession.createDataFrame(fits, "asof date, place int, train_rows long, intercept double, weights array<double>")
 
 
 def backtest_predictions(frame_past_only: DataFrame, months: int = 6, window: int = 24, alpha: float = 1.0,
-                         features=FEATURE_COLUMNS) -> DataFrame:
+                         features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Each series' one-month-ahead prediction for each as-of month, next to what happened."""
-    rows = asof_rows(frame_past_only, months, window)
+    known = asof_rows(frame_past_only, months, window)
+    # Read for the means, the sums and the scores.
+    known = replace(known, rows=known.rows.persist())
     # One row per as-of month.
-    target = rows.where(~F.col("trains")).join(F.broadcast(rolling_ridge(rows, alpha, features)), "asof")
+    target = known.rows.join(F.broadcast(rolling_ridge(known, alpha, features)), F.col("ds") == F.col("asof"))
     pred = F.col("intercept")
     for i, c in enumerate(features):
-        pred = pred + F.element_at("weights", i + 1) * F.col(c).cast("double")
+        value = F.get(SHARES[c], "place") / F.col("train_rows") if c in SHARES else F.col(c).cast("double")
+        pred = pred + F.element_at("weights", i + 1) * value
     return target.select(*SERIES_KEYS, "asof", "train_rows", "known_months", "y", pred.alias("prediction"))
 
 
