@@ -23,11 +23,11 @@ def eda_summary(clean: DataFrame, approximate: bool = False, rsd: float = 0.01)
 
     With ``approximate`` the distinct counts are HyperLogLog++ estimates of
     relative standard deviation ``rsd``, which needs no shuffle of the codes.
+    Exact ones are taken over one row per combination of codes instead of all.
     """
-
-    def distinct(c: str):
-        return F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)
-
+    if not approximate:
+        return _exact_summary(clean)
+    distinct = lambda c: F.approx_count_distinct(c, rsd)
     return clean.agg(
         F.min("sale_date").alias("date_min"),
         F.max("sale_date").alias("date_max"),
@@ -41,6 +41,15 @@ def eda_summary(clean: DataFrame, approximate: bool = False, rsd: float = 0.01)
     )
 
 
+def _exact_summary(clean: DataFrame) -> DataFrame:
+    totals = ("sales_qty", "stales_qty", "net_qty")
+    codes = clean.groupBy("customer_code", "item_code", "route_code").agg(
+        F.min("sale_date").alias("first"), F.max("sale_date").alias("last"), F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in totals])
+    return codes.agg(
+        F.min("first").alias("date_min"), F.max("last").alias("date_max"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        *[F.count_distinct(f"{c}_code").alias(f"n_{c}s") for c in ("customer", "item", "route")], *[F.sum(c).alias(f"total_{c}") for c in totals])
+
+
 def daily_demand(clean: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Net quantity per series and sale day."""
     return clean.groupBy(*keys, "sale_date").agg(F.sum("net_qty").alias("net_qty"))

@@ -61,27 +61,16 @@ def r2_density(scores: DataFrame, points: int = DENSITY_POINTS, bins: int = HIST
     ``points`` evenly spaced values from the minimum to the maximum.  Needs at
     least two unequal scores, else returns no rows.
     """
-    s = scores.where(F.col("r2").isNotNull())
-    stats = s.agg(F.min("r2").alias("lo"), F.max("r2").alias("hi"), F.count("r2").alias("n"),
-                  F.stddev_samp("r2").alias("sd"))
-    ok = stats.where((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
-    lo = ok.select("lo").scalar()
-    hi = ok.select("hi").scalar()
-    n = ok.select("n").scalar()
-    bw = ok.select(F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).scalar()
-    step = (hi - lo) / F.lit(float(points - 1))
-    grid_point = F.explode(F.sequence(F.lit(1), F.lit(points)))
-    pairs = s.where(lo.isNotNull()).select("r2", grid_point.alias("point"))
-    r = lo + (F.col("point") - 1) * step
-    kernel = F.exp(-F.pow((r - F.col("r2")) / bw, 2) / 2.0)
-    summed = pairs.select("point", kernel.alias("_kv")).groupBy("point").agg(F.sum("_kv").alias("_k"))
-    width = (hi - lo) / F.lit(float(bins))
-    scale = (n * width) / (n * bw * F.lit(math.sqrt(2 * math.pi)))
-    return summed.select(
-        F.col("point").cast("int").alias("point"),
-        (lo + (F.col("point") - 1) * step).alias("r2"),
-        (scale * F.col("_k")).alias("density"),
-    )
+    low, high, n, deviation = scores.agg(F.min("r2"), F.max("r2"), F.count("r2"), F.stddev_samp("r2")).first()
+    if n < 2 or low == high:
+        return scores.sparkSession.createDataFrame([], "point int, r2 double, density double")
+    bandwidth, step = deviation * n**-0.2, (high - low) / (points - 1)
+    at = [low + i * step for i in range(points)]
+    # One sum per point, all in one pass over the scores.
+    curve = scores.agg(F.array(*[F.sum(F.exp((F.col("r2") - r) ** 2 * (-0.5 / bandwidth**2))) for r in at]).alias("sums"))
+    scale = (high - low) / bins / (bandwidth * math.sqrt(2 * math.pi))
+    return curve.select(F.posexplode("sums").alias("at", "k")).select(
+        (F.col("at") + 1).cast("int").alias("point"), (low + F.col("at") * step).alias("r2"), (F.col("k") * scale).alias("density"))
 
 
 def exact_median(values: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:

@@ -27,8 +27,10 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dairycast.config import FEATURE_COLUMNS
+from dairycast.functions.calendar import month_offset
 from dairycast.operators.ridge import EmptyTrainingSetError
 from dairycast.operators.scoring import ModelScorer
 
@@ -85,6 +87,29 @@ def fit_trees(train: DataFrame, p: TreePreset, features: Sequence[str] = FEATURE
     return ModelScorer(model=model, features=tuple(features), label=p.name)
 
 
+def fit_early_stopping(train: DataFrame, held_out_months: int = 5, trees: int = 1200, depth: int = 5, features: Sequence[str] = FEATURE_COLUMNS,
+                       label: str = "y", seed: int = 42) -> ModelScorer:
+    """Boosted trees whose number the last months of the training rows choose.
+
+    Training stops at the first tree that no longer lowers the error on the
+    held-out months, which never train a tree.  Where they are all there is,
+    nothing can choose, and one tree is fitted on them.
+    """
+    latest = train.agg(F.max("ds")).first()[0]
+    if latest is None:
+        raise EmptyTrainingSetError("the training side is empty; nothing to fit")
+    held_out = F.col("ds") > month_offset(F.lit(latest), -held_out_months)
+    rows = train.select(*features, label, held_out.alias("_held_out")).repartition(*features).sortWithinPartitions(*features, label)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows).persist()
+    chosen = not assembled.where("not _held_out").isEmpty()
+    model = GBTRegressor(
+        featuresCol="_features", labelCol=label, maxIter=trees if chosen else 1, stepSize=0.05, maxDepth=depth, maxBins=255, seed=seed,
+        minInstancesPerNode=5, checkpointInterval=10, cacheNodeIds=False, validationTol=0.0)
+    fitted = model.setValidationIndicatorCol("_held_out").fit(assembled) if chosen else model.fit(assembled)
+    assembled.unpersist()
+    return ModelScorer(model=fitted, features=tuple(features), label="gbt_early_stopping")
+
+
 def save_trees(scorer: ModelScorer, path: str) -> None:
     """Save a fitted ensemble with MLlib's own format, replacing an earlier save."""
     scorer.model.write().overwrite().save(path)

@@ -44,7 +44,7 @@ def run_job(job: SalesJob, out_dir: str) -> DataFrame:
     """
     job.raw  # building the raw-sales view checks the required columns
     tables = result_tables(job)
-    outputs.write_outputs(tables, out_dir)
+    outputs.write_outputs(job.spark, tables, out_dir)
     return outputs.read_table(job.spark, out_dir, "run_summary")
 
 

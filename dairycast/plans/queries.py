@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dairycast.config import ForecastConfig
-from dairycast.operators import cleaning, features, forecast, panel, quality, report, ridge, validation
+from dairycast.config import FEATURE_COLUMNS, SERIES_KEYS, ForecastConfig
+from dairycast.operators import cleaning, features, forecast, panel, periods, quality, report, ridge, trees, validation
 from dairycast.plans.job import SalesJob
+from dairycast.session import checkpoint_dir, fresh_work_path
 
 
 def _job(spark: SparkSession, base_dir: str, **config) -> SalesJob:
@@ -87,6 +88,12 @@ def eda_summary_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.eda_summary(_job(spark, base_dir).clean, approximate=True)
 
 
+def sales_profile_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales profile of every month, quarter and year, from summaries stored once per month."""
+    stored = periods.store_summaries(_job(spark, base_dir).clean, fresh_work_path(spark, "sales_summaries"))
+    return periods.profile_by_period(stored)
+
+
 def daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net demand per customer, item and day."""
     return panel.daily_demand(_job(spark, base_dir).clean)
@@ -300,6 +307,15 @@ def fit_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _predict_valid(spark, base_dir, "forest")
 
 
+def fit_gbt_early_stopping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted trees on past-only features, as many as held-out months ask for, predicting the validation months."""
+    job = _job(spark, base_dir)
+    checkpoint_dir(spark)
+    scorer = trees.fit_early_stopping(job.train_rows(False))
+    scored = scorer.score(job.valid_rows(False).select(*SERIES_KEYS, "ds", "y", *FEATURE_COLUMNS))
+    return scored.select(*SERIES_KEYS, "ds", "y", "prediction", F.lit(scorer.model.getNumTrees).cast("int").alias("n_trees"))
+
+
 def validation_metrics(spark: SparkSession, base_dir: str, model: str = "gbt_leaves") -> DataFrame:
     """Validation R-squared of the base model, plus the ridge blend below the goal."""
     job = _job(spark, base_dir, model=model)

@@ -104,7 +104,7 @@ def test_changed_input_gives_new_results(spark, sf_small, scratch):
 def test_written_codes_keep_their_spaces(spark, scratch):
     df = spark.createDataFrame([("C", "ITM5", "2025", 1.0), ("C", "ITM5 ", "2025", 2.0), (" C", "ITM5", "2025", 3.0)],
                                "customer_code string, item_code string, quarter string, yhat_quarterly double")
-    outputs.write_table(df, scratch, "forecast_quarterly")
+    outputs.write_outputs(spark, {"forecast_quarterly": df}, scratch)
     found = outputs.read_table(spark, scratch, "forecast_quarterly")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, df.collect()))
 
