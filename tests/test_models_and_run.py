@@ -44,8 +44,9 @@ def test_run_writes_nine_headed_tables(spark, scratch):
     assert summary.model == "ridge"
     tables = outputs.read_outputs(spark, out)
     assert set(tables) == set(outputs.OUTPUT_SCHEMAS)
-    with open(next(os.path.join(out, "forecast_monthly", f) for f in sorted(os.listdir(os.path.join(out, "forecast_monthly")))
-                   if f.endswith(".csv") and os.path.getsize(os.path.join(out, "forecast_monthly", f)) > 0)) as fh:
+    folder = os.path.join(outputs.latest_run(spark, out), "forecast_monthly")
+    with open(next(os.path.join(folder, f) for f in sorted(os.listdir(folder))
+                   if f.endswith(".csv") and os.path.getsize(os.path.join(folder, f)) > 0)) as fh:
         assert fh.readline().strip() == "Customer Code,Item Code,MonthStart,yhat_monthly,quarter,year"
     assert tables["forecast_monthly"].count() == 48
     run_forecast(spark, regime_sales(spark), out, ForecastConfig(model="ridge"))
@@ -71,7 +72,7 @@ def test_run_fails_on_empty_training_side(spark, scratch):
 def test_written_forecast_is_sorted(spark, scratch):
     out = os.path.join(scratch, "sorted")
     run_forecast(spark, regime_sales(spark), out, ForecastConfig(model="ridge"))
-    folder = os.path.join(out, "forecast_monthly")
+    folder = os.path.join(outputs.latest_run(spark, out), "forecast_monthly")
     lines = []
     for f in sorted(os.listdir(folder)):
         if f.endswith(".csv"):
