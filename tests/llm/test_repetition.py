@@ -23,8 +23,8 @@ def runs_by_definition(words, repeats=4, least=6):
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             length = end + period - start
-            smaller = any(words[start + d : start + length] == words[start : start + length - d] for d in range(1, period))
-            if end > start and length >= max(least, repeats * period) and not smaller:
+            smaller = lambda: any(words[start + d : start + length] == words[start : start + length - d] for d in range(1, period))
+            if end > start and length >= max(least, repeats * period) and not smaller():
                 found.append((start, length, period))
             start = end + 1
     return sorted(found, key=lambda run: (run[0], run[2]))
