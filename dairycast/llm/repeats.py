@@ -311,8 +311,9 @@ def remove_repeats(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(row_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     found = written(all_contexts(rows, length), "contexts")
-    often = found.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("key")
-    found = written(found.drop("again").join(often, "key", "left_semi"), "shared-contexts")
+    # Written first, so that the join reads plain shuffles, of which Spark can split a hot key.
+    often = written(found.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("key"), "shared-keys")
+    found = written(join_small(found.drop("again"), often, ["key"], "left_semi"), "shared-contexts")
     distinct = written(found.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("at")), "distinct-contexts")
     sizes = distinct.groupBy("key").agg(F.sum(F.col("at.n") + length - 1).alias("size"))
     large = written(sizes.where(F.col("size") > MERGE_BYTES).select("key"), "large-keys")
