@@ -23,6 +23,8 @@ FEATURES = 256
 TOPIC_SAMPLE = 4000
 #: Times that all documents are dealt to the centres, at most.
 TOPIC_ROUNDS = 20
+#: Letters of scripts that are written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
 
 
 def _features(texts: pd.Series) -> np.ndarray:
@@ -44,13 +46,16 @@ def fit_topics(docs: DataFrame, row_id: str, text: str, topics: int, sample: int
     Each round then sums the documents nearest to every centre in Spark, in
     whole numbers, so that the order of the sums doesn't matter.
     """
-    few = docs.where(F.col(text).isNotNull()).select(row_id, text).orderBy(F.xxhash64(row_id), row_id).limit(sample)
+    known = docs.where(F.col(text).isNotNull())
+    # About twice the sample lies below this hash, so only that many vectors, and no texts, are sorted.
+    most = int(min(1.0, 2 * sample / max(known.count(), 1)) * (2**64 - 2**12)) - 2**63
+    few = known.select(F.xxhash64(row_id).alias("place"), F.col(text).alias("text")).where(F.col("place") <= most)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"x": list(_features(frame[text]))})
+            yield pd.DataFrame({"place": frame["place"], "x": list(_features(frame["text"]))})
 
-    rows = [r["x"] for r in few.mapInPandas(describe, "x array<float>").collect()]
+    rows = [r["x"] for r in few.mapInPandas(describe, "place long, x array<float>").orderBy("place", "x").limit(sample).collect()]
     if not rows:
         return np.zeros((1, FEATURES), np.float32)
     x = np.array(rows, np.float32)
@@ -106,6 +111,13 @@ def topic(text: Column, centres: np.ndarray) -> Column:
     return nearest(text)
 
 
+def word_count(text: Column) -> Column:
+    """Words parted by spaces; characters of scripts that write no spaces count as one each.  Null has none."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    unspaced = F.char_length(text) - F.char_length(F.regexp_replace(text, UNSPACED, ""))
+    return F.coalesce(spaces + 1 + F.when(F.octet_length(text) > F.char_length(text), unspaced).otherwise(0), F.lit(0)).cast("long")
+
+
 def tempered(tokens: np.ndarray, power: float) -> np.ndarray:
     """Shares in proportion to a power of the tokens; below 1 it lifts the rare."""
     lifted = tokens**power

@@ -68,9 +68,7 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def with_mixture(docs: DataFrame, topics: int = 8) -> DataFrame:
     """Add topic, word count and the mixture's columns to documents."""
     centres = mixing.fit_topics(docs, "doc_id", "text", topics)
-    described = docs.withColumn("topic", mixing.topic(F.col("text"), centres)).withColumn(
-        "n_tokens", F.coalesce(F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1, F.lit(0)).cast("long")
-    )
+    described = docs.withColumn("topic", mixing.topic(F.col("text"), centres)).withColumn("n_tokens", mixing.word_count(F.col("text")))
     return mixing.mix(described, "doc_id", "n_tokens", ["source", "lang", "topic"])
 
 
