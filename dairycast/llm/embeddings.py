@@ -7,6 +7,7 @@ precision, and a pair counts in the first table that brings it together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,21 @@ from dairycast.llm.components import connected_components
 BUCKET_ROWS = 4096
 #: Rows whose cosines with a bucket are held at once.
 BLOCK = 128
+#: Probability with which a pair at the least cosine meets in some table.
+RECALL = 0.996
+LEAST_PLANES = 11
+
+
+def hash_layout(rows: int, least: float) -> tuple[int, int]:
+    """Tables and planes for so many vectors.
+
+    Planes grow with the logarithm of ``rows``, so that buckets stay about the
+    same size, and tables with the planes, so that a pair at cosine ``least``
+    is still found with a probability of ``RECALL``.
+    """
+    planes = min(max(LEAST_PLANES, math.ceil(math.log2(max(rows, 1) / (BUCKET_ROWS / 4)))), 30)
+    shared = (1 - math.acos(least) / math.pi) ** planes
+    return (math.ceil(math.log(1 - RECALL) / math.log1p(-shared)) if shared < 1 else 1), planes
 
 
 def plane_keys(vectors: np.ndarray, tables: int, planes: int) -> np.ndarray:
@@ -61,15 +77,13 @@ def bucket_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(node[rows[found]]), pa.array(node[rows[groups.parent[found]]]), pa.array(linked[found])], ["a", "b", "n"])
 
 
-def near_duplicates(
-    vectors: DataFrame, row_id: str = "vec_id", vector: str = "embedding", least: float = 0.9, tables: int = 28, planes: int = 11
-) -> DataFrame:
+def near_duplicates(vectors: DataFrame, row_id: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
     """Return (``row_id``, ``n_links``, ``component_id``, ``kept``) for every row.
 
     Rows are linked if their cosine is at least ``least``; ``n_links`` counts a
     row's direct partners, ``component_id`` is the smallest ``row_id`` reachable
-    by links, and that row is ``kept``.  With the defaults a pair at cosine 0.9
-    is found with a probability of 99.6 %, a closer one more surely.  Equal
+    by links, and that row is ``kept``.  A pair at the least cosine is found
+    with a probability of 99.6 %, a closer one more surely.  Equal
     vectors are compared once for all their rows, and large buckets are shared
     out over several tasks.  Vectors that are null, empty or zero or hold null,
     NaN or infinite components are linked with nothing, as are vectors of
@@ -78,6 +92,7 @@ def near_duplicates(
     rows = vectors.select(F.col(row_id).cast("long").alias("id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     distinct = written(rows.where(finite).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
+    tables, planes = hash_layout(distinct.count(), least)
 
     @F.pandas_udf("array<int>")
     def keys(column):
