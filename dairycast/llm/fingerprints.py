@@ -18,12 +18,20 @@ from dairycast.llm.common import let, range_bucket
 SLOTS = 128
 #: A word's weight is dealt out in parts of up to so much, each a term of its own, so that no word rules a slot.
 PART = 4
+#: Bytes from which a stretch without a space is no single word.
+LONG_WORD = 48
 
 
 def weighted_words(text: Column) -> Column:
-    """Array of (hash, weight) of the text's distinct words, lower-cased and parted by spaces or line ends."""
-    words = F.split(F.replace(F.lower(text), F.lit("\n"), F.lit(" ")), " ")
-    hashes = F.sort_array(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w)))
+    """Array of (hash, weight) of the text's distinct words, lower-cased and parted by spaces or line ends.
+
+    A long stretch without a space, as in Chinese or Thai, counts as all its sequences of four characters.
+    """
+    words = F.array_remove(F.split(F.replace(F.lower(text), F.lit("\n"), F.lit(" ")), " "), "")
+    long = lambda w: F.octet_length(w) > LONG_WORD
+    pieces = lambda w: F.when(long(w), F.regexp_extract_all(w, F.lit("(?s)(?=(.{4}))"), F.lit(1))).otherwise(F.array(w))
+    terms_of = lambda all_words: F.when(F.exists(all_words, long), F.flatten(F.transform(all_words, pieces))).otherwise(all_words)
+    hashes = F.sort_array(F.transform(let(words, terms_of), lambda w: F.xxhash64(w)))
     firsts = lambda h: F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: (i == 0) | (F.get(h, i) != F.get(h, i - 1)))
     terms = lambda h: let(firsts(h), lambda at: F.transform(
         at, lambda i, k: F.struct(F.get(h, i).alias("word"), (F.coalesce(F.get(at, k + 1), F.size(h)) - i).alias("weight"))
