@@ -301,6 +301,30 @@ def test_fingerprints_of_edits(spark):
     assert fingerprints.fingerprint_edits(documents(spark, []).limit(0)).count() == 0
 
 
+def test_fingerprints_of_texts_without_spaces(spark):
+    rng = np.random.default_rng(4)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 600))) for _ in range(12)] + ["x" * 50, "日" * 3]
+    found = fingerprints.fingerprint_edits(documents(spark, texts)).orderBy("doc_id").select(
+        fingerprints.likeness(F.col("marks"), F.col("edited_marks")).alias("edit"), fingerprints.likeness(F.col("marks"), F.col("next_marks")).alias("next"),
+    ).collect()
+    # Three quarters of the sequences stay, one quarter goes and one comes: 0.6 in all.
+    assert abs(np.mean([r.edit for r in found[:12]]) - 0.6) < 0.06
+    assert max(r.next for r in found[:12]) < 0.1
+
+
+@pytest.mark.parametrize("rows", [1, 10**6, 10**8, 10**10])
+def test_close_vectors_meet_at_any_size(rows):
+    tables, planes = embeddings.hash_layout(rows, 0.9)
+    assert rows / 2**planes <= embeddings.BUCKET_ROWS
+    rng = np.random.default_rng(6)
+    x, y = rng.standard_normal((2, 500, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y = 0.9 * x + math.sqrt(1 - 0.81) * y / np.linalg.norm(y, axis=1)[:, None]
+    met = (embeddings.plane_keys(x, tables, planes) == embeddings.plane_keys(y, tables, planes)).any(axis=1)
+    assert met.mean() > 0.98
+
+
 def test_duplicate_embeddings(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((10, 32))
@@ -344,6 +368,30 @@ def test_mixture_follows_targets(spark):
     assert mixing.mix(docs.limit(0), "doc_id", "n", ["source"]).count() == 0
 
 
+def test_weights_equal_plain_fitting(spark):
+    rows = [(i, "ab"[i % 3 == 0], "xyz"[i % 5 % 3], 1 + i % 7) for i in range(200)]
+    found = {r.id: r for r in mixing.mix(spark.createDataFrame(rows, "id long, s string, l string, n long"), "id", "n", ["s", "l"], keep=0.4).collect()}
+    total, weight = sum(r[3] for r in rows), {r[0]: 1.0 for r in rows}
+    tokens = {k: Counter() for k in (1, 2)}
+    for r in rows:
+        for k in tokens:
+            tokens[k][r[k]] += r[3]
+    for _ in range(300):
+        for k, sizes in tokens.items():
+            lifted = {v: n**0.7 for v, n in sizes.items()}
+            have = Counter()
+            for r in rows:
+                have[r[k]] += weight[r[0]] * r[3]
+            weight = {r[0]: min(weight[r[0]] * lifted[r[k]] / sum(lifted.values()) * total / have[r[k]], 2.5) for r in rows}
+    assert all(math.isclose(found[i].weight, w, rel_tol=1e-6) and math.isclose(found[i].probability, 0.4 * w, rel_tol=1e-6) for i, w in weight.items())
+
+
+def test_word_count_of_scripts_without_spaces(spark):
+    texts = [None, "", "one two", "日本語 テキスト", "é è", "ab 中文字"]
+    found = documents(spark, texts).orderBy("doc_id").select(mixing.word_count(F.col("text")).alias("n")).collect()
+    assert [r.n for r in found] == [0, 1, 2, 9, 2, 5]
+
+
 def test_topics_of_odd_texts(spark):
     docs = documents(spark, odd_texts())
     centres = mixing.fit_topics(docs, "doc_id", "text", 3)

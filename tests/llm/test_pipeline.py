@@ -1,6 +1,7 @@
 """The whole preparation of a small corpus, and the result columns of each corpus table."""
 
 import os
+import zlib
 
 import pytest
 
@@ -71,6 +72,14 @@ def test_run_packs_what_is_left(spark, sf_small):
     assert packed.groupBy("doc_id", "piece").count().where("count > 1").count() == 0
 
 
+def test_checksums_of_documents(spark, sf_small):
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(os.path.join(sf_small, "documents.parquet")).collect()}
+    held = {r.doc_id: r.held_out for r in queries.document_languages(spark, sf_small).collect()}
+    assert held == {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in texts}
+    sizes = {r.doc_id: (r["size"], r.text_crc32) for r in queries.document_shards(spark, sf_small).collect()}
+    assert sizes == {n: (len(t) + 1, zlib.crc32(t)) for n, t in texts.items()}
+
+
 @pytest.mark.parametrize("table, key, columns", [
     (queries.document_languages, "doc_id", ["doc_id", "held_out", "lang_pred", "score"]),
     (queries.archived_pages, "page_id", ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]),
