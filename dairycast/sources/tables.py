@@ -9,6 +9,9 @@ from dairycast.session import file_stamp
 #: Files of each table as they were when this process last read it.
 _SEEN: dict[str, tuple] = {}
 
+#: Largest table of sale lines that is spread over the cores after reading, about one file split.
+SPREAD_BYTES = 128 << 20
+
 RAW_SALES_COLUMNS = (
     "batch_id", "line_no", "sale_date", "item_code", "route_code", "customer_code",
     "sales_qty", "stales_qty", "invoice_no", "amount", "remarks",
@@ -33,23 +36,17 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def balance_partitions(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def dairy_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw sale lines, spread over the cluster's cores if the table is small.
 
-    A large input arrives as many files and splits, and is left alone; a
-    small one packed into a single Parquet row group would otherwise be
-    parsed by one task.  The round-robin spread has no key, so it cannot
-    concentrate a hot customer in one task.
+    A table of up to ``SPREAD_BYTES`` may be a single Parquet row group, which
+    one task would parse.  The spread has no key, so a hot customer cannot
+    gather in one task.  A larger table is never shuffled here: Spark's file
+    settings decide how it is split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def dairy_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw sale lines, spread over the cluster's cores when the scan has too few splits."""
-    return balance_partitions(load(spark, base_dir, "dairy_sales"))
+    lines = load(spark, base_dir, "dairy_sales")
+    size = sum(length for _, length, _ in _SEEN[table_path(base_dir, "dairy_sales")])
+    return lines.repartition(spark.sparkContext.defaultParallelism) if size <= SPREAD_BYTES else lines
 
 
 def sales_batches(spark: SparkSession, base_dir: str) -> DataFrame:
