@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dairycast.functions.parsing import net_quantity
 from dairycast.operators.cleaning import CLEAN_COLUMNS, typed_sales
+from dairycast.session import settings
 from dairycast.sources.sales_files import BROKEN_RECORD, as_raw_sales, read_sales_records
 
 LINES_SCHEMA = (
@@ -33,10 +34,12 @@ def store_lines(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     lines = typed_sales(raw, BROKEN_RECORD).withColumn("outcome", outcome).withColumn("net_qty", net_quantity("sales_qty", "stales_qty"))
     clean, rejected = F.col("outcome") == "clean", F.col("outcome") == "rejected"
     texts = ("reason", "sale_date_text", "item_text", "customer_text", "sales_text")
-    lines.select(
+    stored = lines.select(
         "batch_id", "line_no", *[F.when(clean, F.col(c)).alias(c) for c in CLEAN_COLUMNS[2:]],
-        *[F.when(rejected, F.col(c)).alias(c) for c in texts], BROKEN_RECORD, "outcome",
-    ).write.mode("overwrite").partitionBy("outcome").parquet(lines_path(out_dir))
+        *[F.when(rejected, F.col(c)).alias(c) for c in texts], BROKEN_RECORD, "outcome")
+    # A task keeps one file open per outcome, instead of sorting all its lines by outcome in memory.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        stored.write.mode("overwrite").partitionBy("outcome").parquet(lines_path(out_dir))
     return read_lines(spark, out_dir)
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dairycast.plans import ingest
 from dairycast.sources.sales_files import MissingColumnsError, read_sales_records
@@ -55,3 +56,13 @@ def test_files_with_another_header_fail_instead_of_being_misread(spark, scratch)
     _write(folder, "b.csv", "1,1,05-01-2024,I1,R1,CU1,1,5,", header=HEADER.replace("sales_quantity,Stales Quantity", "Stales Quantity,sales_quantity"))
     with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
         ingest.import_sales_csv(spark, folder, f"{scratch}/out")
+
+
+def test_lines_are_stored_without_a_sort(spark, scratch, monkeypatch):
+    writers, write = [], DataFrameWriter.parquet
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (writers.append(spark.conf.get(name)), write(self, path)))
+    before = spark.conf.get(name)
+    ingest.import_sales_csv(spark, _write(f"{scratch}/in", "a.csv", "1,1,05-01-2024,I1,R1,CU1,5,1,", "1,2"), f"{scratch}/out")
+    # One per outcome: clean, rejected, broken.
+    assert writers == ["3"] and spark.conf.get(name) == before
