@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from base64 import b32encode
 from collections import Counter, defaultdict
@@ -279,6 +280,22 @@ def test_common_footer_is_shared_out(spark, monkeypatch):
     assert [(bytes(r.kept), r.n_spans) for r in found] == list(removed_bytes([t.encode() for t in texts], 400))
 
 
+def test_marking_repeats_needs_little_memory():
+    rng = np.random.default_rng(3)
+    n, size = 3000, 700
+    context = [rng.bytes(size) for _ in range(n - 1)]
+    table = pa.table({
+        "key": np.arange(n) // 2, "whole": np.arange(n), "copies": np.ones(n, np.int64), "n": np.full(n, size - 399, np.int32),
+        "context": pa.array([*context, context[-1][1:] + b"x"], pa.binary()),
+    })
+    tracemalloc.start()
+    marks = [row for batch in repeats.mark_repeats(iter(table.to_batches()), 400) for row in batch.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert marks == [{"key": n // 2 - 1, "whole": n - 2, "low": 1, "high": 301}, {"key": n // 2 - 1, "whole": n - 1, "low": 0, "high": 300}]
+    assert peak < 60 << 20
+
+
 def test_fingerprints_of_edits(spark):
     texts = odd_texts() + [prose(50 + i, 150) for i in range(40)]
     found = {r.doc_id: r for r in fingerprints.fingerprint_edits(documents(spark, texts)).withColumns({
