@@ -21,7 +21,7 @@ FILES_SCHEMA = "batch_id bigint, version int"
 def merged_files(spark: SparkSession, root: str) -> DataFrame:
     """Ids of the files that published versions have merged."""
     if not path_exists(spark, f"{root}/files"):
-        return spark.createDataFrame([], "batch_id bigint")
+        return spark.range(0).select(F.col("id").alias("batch_id"))
     last = store.last_published(spark, root)[0]
     return spark.read.schema(FILES_SCHEMA).parquet(f"{root}/files").where(F.col("version") <= last).select("batch_id")
 
@@ -33,13 +33,14 @@ def upsert_monthly_panel(spark: SparkSession, sales: DataFrame, root: str) -> Da
     refused before anything is written: no record could keep a later run from
     counting them again.
     """
-    lines = as_raw_sales(sales).join(merged_files(spark, root), "batch_id", "left_anti")
+    # One id per file is little to send to every task; otherwise all lines would be shuffled by file.
+    lines = as_raw_sales(sales).join(F.broadcast(merged_files(spark, root)), "batch_id", "left_anti")
     files = lines.select("batch_id").distinct().persist()
     if not files.where("batch_id is null").isEmpty():
         raise ValueError("lines without a batch_id can't be merged once only; give each delivered file an id")
     if not files.isEmpty():
         version = store.last_published(spark, root)[0] + 1
-        files.write.mode("overwrite").parquet(f"{root}/files/version={version}")
+        files.hint("rebalance").write.mode("overwrite").parquet(f"{root}/files/version={version}")
         store.add_sums(spark, root, version, panel.monthly_demand(cleaning.clean_sales(lines)))
     files.unpersist()
     return store.read_panel(spark, root)
