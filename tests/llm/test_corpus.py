@@ -280,6 +280,20 @@ def test_common_footer_is_shared_out(spark, monkeypatch):
     assert [(bytes(r.kept), r.n_spans) for r in found] == list(removed_bytes([t.encode() for t in texts], 400))
 
 
+def test_common_footer_costs_no_further_pass_over_the_texts(spark, monkeypatch):
+    footer = prose(9, 100)[:390]
+    texts = [prose(100 + i, 60) + footer + prose(300 + i % 9, 3) for i in range(60)] + [prose(2, 200), prose(2, 190)]
+    reads = []
+    for most in (repeats.MERGE_BYTES, 1 << 13):
+        monkeypatch.setattr(repeats, "MERGE_BYTES", most)
+        read = spark.sparkContext.accumulator(0)
+        count = F.udf(lambda text: read.add(1) or text).asNondeterministic()
+        found = repeats.remove_repeats(documents(spark, texts).withColumn("text", count("text"))).orderBy("doc_id").collect()
+        assert [(bytes(r.kept), r.n_spans) for r in found] == list(removed_bytes([t.encode() for t in texts], 400))
+        reads.append(read.value)
+    assert reads[0] == reads[1] > 0
+
+
 def test_marking_repeats_needs_little_memory():
     rng = np.random.default_rng(3)
     n, size = 3000, 700
